@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
-from crashlens.sources.tables import open_tables
+from crashlens.plans import crashes as C
+from crashlens.plans import curated
+from crashlens.plans import quality as DQ
+from crashlens.plans import questions as Q
+from crashlens.sources.tables import open_tables, read_table
+from crashlens.sources.workspace import job_dir
 
 
 def multi_fatality_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +56,123 @@ def insured_severe_damage_pairs(spark: SparkSession, tables_dir: str) -> DataFra
 
 def speeding_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.speeding_makes(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- questions as worded, generalisations
+
+def casualty_makes_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.casualty_makes_ranked(open_tables(spark, tables_dir))
+
+
+def ethnicity_mix_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.ethnicity_mix_by_body_style(open_tables(spark, tables_dir))
+
+
+def multi_fatality_crashes_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.multi_fatality_crashes_by_gender(open_tables(spark, tables_dir))
+
+
+def frequent_colors_and_plate_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.frequent_colors_and_plate_states(open_tables(spark, tables_dir))
+
+
+def alcohol_crash_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.alcohol_crash_zips(open_tables(spark, tables_dir))
+
+
+def charged_motorcycle_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.charged_motorcycle_units(open_tables(spark, tables_dir))
+
+
+def no_female_crash_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.no_female_crash_states(open_tables(spark, tables_dir))
+
+
+def distinct_insured_severe_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.distinct_insured_severe_crashes(open_tables(spark, tables_dir))
+
+
+def charged_vehicle_speeding_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.charged_vehicle_speeding_makes(open_tables(spark, tables_dir))
+
+
+def fatal_crash_vehicle_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.fatal_crash_vehicle_makes(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- crash tables and rollups
+
+def latest_crash_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserts all crash reports into a current crash table under the shared folder
+    and returns that table."""
+    current = f"{job_dir(spark, 'latest_crash_reports')}/current"
+    curated.apply_crash_reports(read_table(spark, tables_dir, "crash_reports"), current)
+    return curated.read_current_crashes(spark, current)
+
+
+def quarantine_crash_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validates all crash reports: failures go to a quarantine table, passing rows to
+    the current crash table; returns each row with its reason."""
+    base = job_dir(spark, "quarantine_crash_reports")
+    return curated.quarantine_crash_reports(read_table(spark, tables_dir, "crash_reports"),
+                                            f"{base}/current", f"{base}/quarantine")
+
+
+def fatalities_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.fatalities_by_month(open_tables(spark, tables_dir))
+
+
+def report_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.report_delay_by_month(open_tables(spark, tables_dir))
+
+
+def county_year_casualties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.county_year_casualties(open_tables(spark, tables_dir))
+
+
+def alcohol_fatalities_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.alcohol_fatalities_by_month(open_tables(spark, tables_dir))
+
+
+def crash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.crash_summary(open_tables(spark, tables_dir))
+
+
+def licence_conditions_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.licence_conditions_by_unit(open_tables(spark, tables_dir))
+
+
+def person_vehicle_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the person-vehicle pairs as a table under the shared folder and returns it."""
+    facts = C.person_vehicle_facts(open_tables(spark, tables_dir))
+    return curated.write_person_vehicle_facts(facts, f"{job_dir(spark, 'person_vehicle_facts')}/facts")
+
+
+def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.repeat_vehicles(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DQ.distinct_persons(open_tables(spark, tables_dir))
+
+
+def units_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DQ.units_key_conflicts(open_tables(spark, tables_dir))
+
+
+def orphan_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DQ.orphan_persons(open_tables(spark, tables_dir))
+
+
+def unit_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DQ.unit_label_counts(open_tables(spark, tables_dir))
+
+
+def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DQ.missing_value_profile(open_tables(spark, tables_dir))
+
+
+def fill_missing_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DQ.fill_missing_makes(open_tables(spark, tables_dir))
