@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import crashes as C
 from crashlens.plans import curated
+from crashlens.plans import estimates as E
 from crashlens.plans import quality as DQ
 from crashlens.plans import questions as Q
 from crashlens.sources.tables import open_tables, read_table
@@ -176,3 +177,25 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_missing_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DQ.fill_missing_makes(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- estimates and the vehicle graph
+
+def approx_distinct_crashes_by_plate_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_crashes_by_plate_state(open_tables(spark, tables_dir))
+
+
+def approx_distinct_vehicles_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_vehicles_by_make(open_tables(spark, tables_dir))
+
+
+def approx_age_quartiles_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_age_quartiles_by_severity(open_tables(spark, tables_dir))
+
+
+def approx_top_alcohol_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_top_alcohol_zips(open_tables(spark, tables_dir))
+
+
+def vehicle_crash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.vehicle_crash_components(open_tables(spark, tables_dir))
