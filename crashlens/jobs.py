@@ -15,7 +15,8 @@ from crashlens.plans import curated
 from crashlens.plans import estimates as E
 from crashlens.plans import quality as DQ
 from crashlens.plans import questions as Q
-from crashlens.sources.tables import open_tables, read_table
+from crashlens.plans import report as R
+from crashlens.sources.tables import REPORT_TABLES, open_tables, read_table
 from crashlens.sources.workspace import job_dir
 
 
@@ -199,3 +200,35 @@ def approx_top_alcohol_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_crash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.vehicle_crash_components(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- the report and its outputs
+
+def crash_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs all ten analyses, writing the six table answers and the answer sheet as
+    CSV under the shared folder; returns the answer sheet as written."""
+    out_dir = job_dir(spark, "crash_report")
+    return R.run_report(open_tables(spark, tables_dir, REPORT_TABLES), out_dir, "all")
+
+
+def crash_report_selected(spark: SparkSession, tables_dir: str, selection: str = "9,2,6,2") -> DataFrame:
+    """Runs only the selected analyses; returns the answer sheet of the selected
+    scalar analyses (empty when none is selected)."""
+    numbers = R.parse_selection(selection)
+    out_dir = job_dir(spark, "crash_report_selected")
+    sheet = R.run_report(open_tables(spark, tables_dir, REPORT_TABLES), out_dir, numbers)
+    if sheet is None:
+        return spark.createDataFrame([], "analysis_no int, description string, value bigint")
+    return sheet
+
+
+def write_answer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the top-ethnicity answer as CSV under the shared folder and returns it
+    as read back."""
+    answer = A.top_ethnicity_by_body_style(open_tables(spark, tables_dir))
+    path = f"{job_dir(spark, 'write_answer_csv')}/analysis_7"
+    return R.write_answer_csv(answer, path, R.ANSWER_SCHEMAS[7])
+
+
+def clean_crash_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.clean_crash_report(open_tables(spark, tables_dir))
