@@ -13,6 +13,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import crashes as C
 from crashlens.plans import curated
 from crashlens.plans import estimates as E
+from crashlens.plans import models as M
 from crashlens.plans import quality as DQ
 from crashlens.plans import questions as Q
 from crashlens.plans import report as R
@@ -232,3 +233,17 @@ def write_answer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_crash_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.clean_crash_report(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def fatality_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.fatality_risk_model(open_tables(spark, tables_dir))
+
+
+def unit_injury_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.unit_injury_count_model(open_tables(spark, tables_dir))
+
+
+def zip_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.zip_risk_clusters(open_tables(spark, tables_dir))
