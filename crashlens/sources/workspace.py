@@ -2,8 +2,9 @@
 
 Jobs that keep tables, stream checkpoints or cut lineage write below the folder
 the cluster names in ``spark.checkpoint.dir``, which every executor can reach.
-A session without that setting (a laptop or a test) gets a private scratch
-folder, set once as the session's checkpoint folder.
+A local session without that setting (a laptop or a test) gets a private
+scratch folder, set once as the session's checkpoint folder; a cluster session
+without it is an error, since a machine-local folder is not shared.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         return str(current).rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="crashlens-")
     sc.setCheckpointDir(configured)
     return str(sc.getCheckpointDir()).rstrip("/")
