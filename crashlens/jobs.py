@@ -247,3 +247,17 @@ def unit_injury_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zip_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.zip_risk_clusters(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- further crash questions
+
+def speeding_charges_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.speeding_charges_by_county(open_tables(spark, tables_dir))
+
+
+def light_weather_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.light_weather_fatality_rates(open_tables(spark, tables_dir))
+
+
+def unit_death_count_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.unit_death_count_agreement(open_tables(spark, tables_dir))

@@ -242,3 +242,83 @@ SELECT VIN, count(DISTINCT CRASH_ID)::BIGINT AS crashes,
 FROM units WHERE VIN IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT CRASH_ID) >= 2
 """
+
+
+def current_conditions(t: Tables) -> DataFrame:
+    """Per crash with a report: county, UTC year, light and weather of its highest version."""
+    reports = t["crash_reports"].select("CRASH_ID", "VERSION_NBR", "CNTY_ID", "CRASH_TS",
+                                        "LIGHT_COND_ID", "WTHR_COND_ID")
+    return latest_by_version(reports, ["CRASH_ID"], "VERSION_NBR").select(
+        "CRASH_ID", "CNTY_ID", utc_year("CRASH_TS").alias("year"), "LIGHT_COND_ID", "WTHR_COND_ID")
+
+
+def speeding_charges_by_county(t: Tables) -> DataFrame:
+    """Speed-related charges (CHARGE containing 'SPEED', case-sensitive; every row counts)
+    and the distinct crashes carrying them, per county and UTC year of the current
+    crash report.  Crashes without a report are left out."""
+    per_crash = (A.speeding_charges(t).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n")))
+    return (per_crash.join(current_conditions(t), "CRASH_ID")
+            .groupBy("CNTY_ID", "year")
+            .agg(F.sum("n").cast("long").alias("speeding_charges"), F.count(F.lit(1)).alias("crashes")))
+
+
+SPEEDING_CHARGES_BY_COUNTY_SQL = f"""
+WITH {_CURRENT_SQL}
+SELECT c.CNTY_ID, year(timezone('UTC', c.CRASH_TS))::INT AS year, count(*)::BIGINT AS speeding_charges,
+       count(DISTINCT ch.CRASH_ID)::BIGINT AS crashes
+FROM charges ch JOIN current c ON ch.CRASH_ID = c.CRASH_ID
+WHERE contains(ch.CHARGE, 'SPEED')
+GROUP BY 1, 2
+"""
+
+
+def light_weather_fatality_rates(t: Tables) -> DataFrame:
+    """Per light and weather condition of the current crash report: crashes, crashes
+    with a killed person, distinct killed persons and the share of fatal crashes."""
+    killed = killed_persons(t).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("k"))
+    return (current_conditions(t).join(killed, "CRASH_ID", "left")
+            .groupBy("LIGHT_COND_ID", "WTHR_COND_ID")
+            .agg(F.count(F.lit(1)).alias("crashes"),
+                 F.count("k").alias("fatal_crashes"),
+                 F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("killed"))
+            .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes")))
+
+
+LIGHT_WEATHER_FATALITY_RATES_SQL = """
+WITH cur AS (
+  SELECT DISTINCT r.CRASH_ID, r.LIGHT_COND_ID, r.WTHR_COND_ID FROM crash_reports r
+  JOIN (SELECT CRASH_ID, max(VERSION_NBR) AS v FROM crash_reports GROUP BY 1) m
+    ON r.CRASH_ID = m.CRASH_ID AND r.VERSION_NBR = m.v),
+k AS (SELECT CRASH_ID, count(*) AS k FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR FROM primary_person
+      WHERE PRSN_INJRY_SEV_ID = 'KILLED') GROUP BY 1)
+SELECT LIGHT_COND_ID, WTHR_COND_ID, count(*)::BIGINT AS crashes, count(k.k)::BIGINT AS fatal_crashes,
+       coalesce(sum(k.k), 0)::BIGINT AS killed, count(k.k) / count(*) AS fatal_share
+FROM cur LEFT JOIN k ON cur.CRASH_ID = k.CRASH_ID
+GROUP BY 1, 2
+"""
+
+
+def unit_death_count_agreement(t: Tables) -> DataFrame:
+    """Per make, distinct unit rows with a reported death count, and how many of them
+    agree with the number of distinct killed persons recorded for the unit key."""
+    killed = killed_persons(t).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("k"))
+    units = t["units"].where(F.col("DEATH_CNT").isNotNull()).dropDuplicates()
+    joined = units.join(killed, list(UNIT_KEY), "left").withColumn("k", F.coalesce("k", F.lit(0)))
+    return joined.groupBy("VEH_MAKE_ID").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.count(F.when(F.col("DEATH_CNT") == F.col("k"), True)).alias("agree"),
+        F.count(F.when(F.col("DEATH_CNT") > F.col("k"), True)).alias("more_reported"),
+        F.count(F.when(F.col("DEATH_CNT") < F.col("k"), True)).alias("fewer_reported"))
+
+
+UNIT_DEATH_COUNT_AGREEMENT_SQL = """
+WITH k AS (SELECT CRASH_ID, UNIT_NBR, count(*) AS k FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR
+           FROM primary_person WHERE PRSN_INJRY_SEV_ID = 'KILLED') GROUP BY 1, 2),
+u AS (SELECT DISTINCT * FROM units WHERE DEATH_CNT IS NOT NULL)
+SELECT u.VEH_MAKE_ID, count(*)::BIGINT AS units,
+       (count(*) FILTER (WHERE u.DEATH_CNT = coalesce(k.k, 0)))::BIGINT AS agree,
+       (count(*) FILTER (WHERE u.DEATH_CNT > coalesce(k.k, 0)))::BIGINT AS more_reported,
+       (count(*) FILTER (WHERE u.DEATH_CNT < coalesce(k.k, 0)))::BIGINT AS fewer_reported
+FROM u LEFT JOIN k ON u.CRASH_ID = k.CRASH_ID AND u.UNIT_NBR = k.UNIT_NBR
+GROUP BY 1
+"""

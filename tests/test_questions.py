@@ -34,6 +34,9 @@ CASES = [
     (jobs.missing_value_profile, DQ.missing_value_profile_sql(SCHEMAS)),
     (jobs.fill_missing_makes, DQ.FILL_MISSING_MAKES_SQL),
     (jobs.quarantine_crash_reports, DQ.QUARANTINE_CRASH_REPORTS_SQL),
+    (jobs.speeding_charges_by_county, C.SPEEDING_CHARGES_BY_COUNTY_SQL),
+    (jobs.light_weather_fatality_rates, C.LIGHT_WEATHER_FATALITY_RATES_SQL),
+    (jobs.unit_death_count_agreement, C.UNIT_DEATH_COUNT_AGREEMENT_SQL),
 ]
 
 
