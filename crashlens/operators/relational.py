@@ -96,7 +96,8 @@ def keep_frequent(df: DataFrame, col: str, k: int, where: Column | None = None,
     top = top_values(ranked_on if ranked_on is not None else df, col, k)
     if where is not None:
         top = top.where(where)
-    return df.join(F.broadcast(top.select(col)), col, "left_semi")
+    # A semi-join on a named column moves that column first; keep the input order.
+    return df.join(F.broadcast(top.select(col)), col, "left_semi").select(*df.columns)
 
 
 def top_values(df: DataFrame, col: str, k: int) -> DataFrame:

@@ -284,9 +284,11 @@ def frequent_units(t: Tables, colours: int = 10, states: int = 25) -> DataFrame:
     """Unit rows whose colour and plate state are in the frequent sets."""
     colour_set, state_set = frequent_sets(t, colours, states)
     # Both sets are bounded by the cut sizes, so broadcasting them is safe.
-    return (t["units"]
+    units = t["units"]
+    return (units
             .join(F.broadcast(colour_set), "VEH_COLOR_ID", "left_semi")
-            .join(F.broadcast(state_set), "VEH_LIC_STATE_ID", "left_semi"))
+            .join(F.broadcast(state_set), "VEH_LIC_STATE_ID", "left_semi")
+            .select(*units.columns))
 
 
 def speeding_charges(t: Tables) -> DataFrame:
