@@ -4,11 +4,11 @@ All operators are lazy and built from Spark's own DataFrame operations, so
 Catalyst prunes columns, pushes filters into the scans and splits aggregations
 into a map-side partial step and a final step.
 
-Joins that only feed a count never build the joined rows.  Each side is first
-counted per join key (a partial aggregate that collapses hot keys before the
-shuffle), the counts are joined, and the products are summed.  One crash or
-unit holding a large share of the rows then becomes one row per key instead of
-a quadratic pile of pairs.
+Joins that only feed a count never build the joined rows.  The selective side
+is counted per join key (a partial aggregate that collapses repeated keys
+before the shuffle) and each row of the other side adds its key's count.  One
+crash or unit holding a large share of the rows then never turns into a
+quadratic pile of pairs.
 """
 
 from __future__ import annotations
@@ -53,23 +53,29 @@ def pair_counts(left: DataFrame, right: DataFrame, on: Sequence[str],
                 name: str = "count") -> DataFrame:
     """Number of rows of ``left JOIN right USING (on)`` per ``left_by + right_by``.
 
-    Same answer as joining and counting, without building the pairs: both sides
-    are counted per key first, so the shuffle carries one row per key and group.
+    Same answer as joining and counting, without building the pairs.  The left
+    side is counted per key and ``left_by`` first (a map-side partial aggregate,
+    so a key repeated many times collapses in each task before the shuffle);
+    each right row then adds its key's count.  The join yields at most one row
+    per right row and ``left_by`` group, whatever the repetition on either side.
+    Put the more selective side, or the side with repeated keys, on the left:
+    the right side is shuffled once (or not at all when the counted side is
+    small enough to broadcast), and a hot key on it is split by adaptive skew
+    handling, since its partner is a single row.
     """
     on, left_by, right_by = list(on), list(left_by), list(right_by)
-    lc = left.groupBy(*on, *left_by).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(*on, *right_by).agg(F.count(F.lit(1)).alias("_r"))
-    joined = lc.join(rc, on, "inner")
-    by = left_by + right_by
-    return joined.groupBy(*by).agg(F.sum(F.col("_l") * F.col("_r")).cast("long").alias(name))
+    counted = left.groupBy(*on, *left_by).agg(F.count(F.lit(1)).alias("_l"))
+    joined = right.select(*on, *right_by).join(counted, on, "inner")
+    return joined.groupBy(*left_by, *right_by).agg(F.sum("_l").cast("long").alias(name))
 
 
 def count_crash_combinations(sides: Sequence[DataFrame], by_side: DataFrame, by: Sequence[str],
                              on: str = "CRASH_ID", name: str = "count") -> DataFrame:
     """Counts the rows of a many-way join on ``on`` per the columns ``by`` of ``by_side``.
 
-    Every other side contributes its number of rows per key; the result is the
-    sum over ``by_side``'s rows of the product of those numbers.
+    Every other side is counted per key (one row per key), the counts are
+    multiplied into one weight per key, and each row of ``by_side`` adds its
+    key's weight.  No combination of rows is built.
     """
     weights = None
     for i, side in enumerate(sides):
@@ -79,9 +85,8 @@ def count_crash_combinations(sides: Sequence[DataFrame], by_side: DataFrame, by:
     for i in range(len(sides)):
         product = product * F.col(f"_w{i}")
     weights = weights.select(on, product.alias("_w"))
-    grouped = by_side.groupBy(on, *by).agg(F.count(F.lit(1)).alias("_n"))
-    return (grouped.join(weights, on, "inner")
-            .groupBy(*by).agg(F.sum(F.col("_n") * F.col("_w")).cast("long").alias(name)))
+    return (by_side.select(on, *by).join(weights, on, "inner")
+            .groupBy(*by).agg(F.sum("_w").cast("long").alias(name)))
 
 
 def keep_frequent(df: DataFrame, col: str, k: int, where: Column | None = None,

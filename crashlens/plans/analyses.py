@@ -168,8 +168,9 @@ def ethnicity_body_style_counts(t: Tables) -> DataFrame:
     """(person, unit) pairs per body style and ethnicity, without placeholder labels."""
     persons = t["primary_person"].where(none_of("PRSN_ETHNICITY_ID", L.NO_ETHNICITY))
     units = t["units"].where(none_of("VEH_BODY_STYL_ID", L.NO_BODY))
-    return pair_counts(persons, units, UNIT_KEY, left_by=["PRSN_ETHNICITY_ID"],
-                       right_by=["VEH_BODY_STYL_ID"])
+    # Units are counted per key and style; each person row adds its unit's count.
+    return pair_counts(units, persons, UNIT_KEY, left_by=["VEH_BODY_STYL_ID"],
+                       right_by=["PRSN_ETHNICITY_ID"])
 
 
 def top_ethnicity_by_body_style(t: Tables, n: int = 1) -> DataFrame:
@@ -211,7 +212,8 @@ def alcohol_units(t: Tables) -> DataFrame:
 def alcohol_zip_counts(t: Tables) -> DataFrame:
     """(alcohol unit row, person row with a ZIP) pairs per ZIP."""
     persons = t["primary_person"].where(is_present("DRVR_ZIP"))
-    return pair_counts(persons, alcohol_units(t), UNIT_KEY, left_by=["DRVR_ZIP"])
+    # The few alcohol units are counted per key; each person row adds its unit's count.
+    return pair_counts(alcohol_units(t), persons, UNIT_KEY, right_by=["DRVR_ZIP"])
 
 
 def alcohol_driver_zips(t: Tables, k: int = 5) -> DataFrame:

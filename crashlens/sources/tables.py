@@ -59,8 +59,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads one table from a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Reads one table from a tables folder.
+
+    Known tables are read with their declared schema, which binds columns by
+    name, fixes their types and spares the footer-reading job that schema
+    inference would start; columns outside the schema are not read.
+    """
+    path = table_path(tables_dir, name)
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
 class Tables(Mapping[str, DataFrame]):
