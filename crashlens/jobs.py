@@ -158,11 +158,13 @@ def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def distinct_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DQ.distinct_persons(open_tables(spark, tables_dir))
+    """Profiles the extracts as stored, every column included."""
+    return DQ.distinct_persons(open_tables(spark, tables_dir, as_stored=True))
 
 
 def units_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DQ.units_key_conflicts(open_tables(spark, tables_dir))
+    """Profiles the extracts as stored, every column included."""
+    return DQ.units_key_conflicts(open_tables(spark, tables_dir, as_stored=True))
 
 
 def orphan_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,11 +172,13 @@ def orphan_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unit_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DQ.unit_label_counts(open_tables(spark, tables_dir))
+    """Profiles the extracts as stored, every column included."""
+    return DQ.unit_label_counts(open_tables(spark, tables_dir, as_stored=True))
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DQ.missing_value_profile(open_tables(spark, tables_dir))
+    """Profiles the extracts as stored, every column included."""
+    return DQ.missing_value_profile(open_tables(spark, tables_dir, as_stored=True))
 
 
 def fill_missing_makes(spark: SparkSession, tables_dir: str) -> DataFrame:

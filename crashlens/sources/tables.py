@@ -58,15 +58,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, as_stored: bool = False) -> DataFrame:
     """Reads one table from a tables folder.
 
     Known tables are read with their declared schema, which binds columns by
     name, fixes their types and spares the footer-reading job that schema
-    inference would start; columns outside the schema are not read.
+    inference would start; columns outside the schema are not read.  With
+    ``as_stored`` every stored column is read, as profiles of the raw extracts
+    need.
     """
     path = table_path(tables_dir, name)
-    if name in SCHEMAS:
+    if name in SCHEMAS and not as_stored:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     return spark.read.parquet(path)
 
@@ -93,9 +95,10 @@ class Tables(Mapping[str, DataFrame]):
         return len(self._names)
 
 
-def open_tables(spark: SparkSession, tables_dir: str, names: Iterable[str] = CRASH_TABLES) -> Tables:
+def open_tables(spark: SparkSession, tables_dir: str, names: Iterable[str] = CRASH_TABLES,
+                as_stored: bool = False) -> Tables:
     """Opens the crash tables stored as Parquet under ``tables_dir``."""
-    return Tables(lambda n: read_table(spark, tables_dir, n), names)
+    return Tables(lambda n: read_table(spark, tables_dir, n, as_stored), names)
 
 
 def from_frames(frames: Mapping[str, DataFrame]) -> Tables:
