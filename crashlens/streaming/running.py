@@ -21,7 +21,7 @@ from crashlens.operators.relational import count_rows
 from crashlens.plans import analyses as A
 from crashlens.sources.tables import SCHEMAS, UNIT_KEY, Tables
 from crashlens.streaming.files import read_arrivals
-from crashlens.streaming.state import materialise, read_running, run_running_aggregate
+from crashlens.streaming.state import COMPACT_EVERY, materialise, read_running, run_running_aggregate
 
 _L = T.LongType()
 
@@ -30,45 +30,50 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-def _run(aggregate: DataFrame, state_dir: str) -> None:
-    run_running_aggregate(aggregate, f"{state_dir}/changes", f"{state_dir}/checkpoint")
+def _run(aggregate: DataFrame, state_dir: str, keys: list[str], schema: T.StructType,
+         compact_every: int) -> DataFrame:
+    """Runs the aggregation until caught up and returns the current value per key."""
+    spark = aggregate.sparkSession
+    run_running_aggregate(aggregate, f"{state_dir}/changes", f"{state_dir}/checkpoint", keys, schema,
+                          compact_every)
+    return read_running(spark, f"{state_dir}/changes", keys, schema)
 
 
 def running_multi_fatality_crashes(spark: SparkSession, persons_landing: str, state_dir: str,
-                                   gender: str = L.MALE, more_than: int = 2) -> DataFrame:
+                                   gender: str = L.MALE, more_than: int = 2,
+                                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Crashes with more than ``more_than`` killed persons of ``gender`` among the
     person rows arrived so far (repeats count each time); one row, ``value``."""
     persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"])
     per_crash = (persons.where(all_equal({"PRSN_GNDR_ID": gender, "PRSN_INJRY_SEV_ID": L.KILLED}))
                  .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n")))
-    _run(per_crash, state_dir)
-    current = read_running(spark, f"{state_dir}/changes", ["CRASH_ID"], _schema(("CRASH_ID", _L), ("n", _L)))
+    current = _run(per_crash, state_dir, ["CRASH_ID"], _schema(("CRASH_ID", _L), ("n", _L)), compact_every)
     return count_rows(current.where(F.col("n") > more_than))
 
 
-def running_non_female_state_counts(spark: SparkSession, persons_landing: str, state_dir: str) -> DataFrame:
+def running_non_female_state_counts(spark: SparkSession, persons_landing: str, state_dir: str,
+                                    compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Non-female person rows per licence state (not NULL or 'Other') arrived so far."""
     persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"])
     counts = (persons.where((F.col("PRSN_GNDR_ID") != L.FEMALE) & none_of("DRVR_LIC_STATE_ID", [L.OTHER_STATE]))
               .groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("count")))
-    _run(counts, state_dir)
-    return read_running(spark, f"{state_dir}/changes", ["DRVR_LIC_STATE_ID"],
-                        _schema(("DRVR_LIC_STATE_ID", T.StringType()), ("count", _L)))
+    return _run(counts, state_dir, ["DRVR_LIC_STATE_ID"],
+                _schema(("DRVR_LIC_STATE_ID", T.StringType()), ("count", _L)), compact_every)
 
 
-def running_alcohol_zip_counts(spark: SparkSession, persons_landing: str, t: Tables, state_dir: str) -> DataFrame:
+def running_alcohol_zip_counts(spark: SparkSession, persons_landing: str, t: Tables, state_dir: str,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """(arrived person row with a ZIP, alcohol unit row) pairs per ZIP; ``t`` holds units."""
     unit_counts = materialise(A.alcohol_units(t).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("u")))
     persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"]).where(is_present("DRVR_ZIP"))
     counts = (persons.join(unit_counts, list(UNIT_KEY))
               .groupBy("DRVR_ZIP").agg(F.sum("u").cast("long").alias("count")))
-    _run(counts, state_dir)
-    return read_running(spark, f"{state_dir}/changes", ["DRVR_ZIP"],
-                        _schema(("DRVR_ZIP", T.StringType()), ("count", _L)))
+    return _run(counts, state_dir, ["DRVR_ZIP"], _schema(("DRVR_ZIP", T.StringType()), ("count", _L)),
+                compact_every)
 
 
 def running_fatal_no_airbag_makes(spark: SparkSession, persons_landing: str, t: Tables,
-                                  state_dir: str) -> DataFrame:
+                                  state_dir: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """(arrived killed driver without airbag, unit row of a known make) pairs per make."""
     unit_counts = materialise(t["units"].where(none_of("VEH_MAKE_ID", L.NO_MAKE))
                               .groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("u")))
@@ -76,13 +81,13 @@ def running_fatal_no_airbag_makes(spark: SparkSession, persons_landing: str, t:
         {"PRSN_TYPE_ID": L.DRIVER, "PRSN_INJRY_SEV_ID": L.KILLED, "PRSN_AIRBAG_ID": L.NOT_DEPLOYED}))
     counts = (persons.join(unit_counts, list(UNIT_KEY))
               .groupBy("VEH_MAKE_ID").agg(F.sum("u").cast("long").alias("count")))
-    _run(counts, state_dir)
-    return read_running(spark, f"{state_dir}/changes", ["VEH_MAKE_ID"],
-                        _schema(("VEH_MAKE_ID", T.StringType()), ("count", _L)))
+    return _run(counts, state_dir, ["VEH_MAKE_ID"], _schema(("VEH_MAKE_ID", T.StringType()), ("count", _L)),
+                compact_every)
 
 
 def running_speeding_makes(spark: SparkSession, charges_landing: str, t: Tables, state_dir: str,
-                           colours: int = 10, states: int = 25) -> DataFrame:
+                           colours: int = 10, states: int = 25,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """(arrived speeding charge, licensed person, frequent unit) triples per make.
 
     The colour and state sets come from the complete units table; each
@@ -96,13 +101,12 @@ def running_speeding_makes(spark: SparkSession, charges_landing: str, t: Tables,
     charges = read_arrivals(spark, charges_landing, SCHEMAS["charges"]).where(contains_text("CHARGE", L.SPEED))
     counts = (charges.join(weights, "CRASH_ID")
               .groupBy("VEH_MAKE_ID").agg(F.sum("w").cast("long").alias("count")))
-    _run(counts, state_dir)
-    return read_running(spark, f"{state_dir}/changes", ["VEH_MAKE_ID"],
-                        _schema(("VEH_MAKE_ID", T.StringType()), ("count", _L)))
+    return _run(counts, state_dir, ["VEH_MAKE_ID"], _schema(("VEH_MAKE_ID", T.StringType()), ("count", _L)),
+                compact_every)
 
 
 def running_hit_and_run_units(spark: SparkSession, units_landing: str, persons_landing: str,
-                              state_dir: str) -> DataFrame:
+                              state_dir: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Distinct unit keys with an arrived hit-and-run unit row and an arrived person
     row holding a listed licence, whichever arrives first; one row, ``value``.
 
@@ -116,8 +120,7 @@ def running_hit_and_run_units(spark: SparkSession, units_landing: str, persons_l
                .where(one_of("DRVR_LIC_TYPE_ID", L.LICENSED))
                .select(*UNIT_KEY, F.lit(0).alias("hnr"), F.lit(1).alias("lic")))
     seen = units.unionByName(persons).groupBy(*UNIT_KEY).agg(F.max("hnr").alias("hnr"), F.max("lic").alias("lic"))
-    _run(seen, state_dir)
-    current = read_running(spark, f"{state_dir}/changes", list(UNIT_KEY),
-                           _schema(("CRASH_ID", _L), ("UNIT_NBR", T.IntegerType()),
-                                   ("hnr", T.IntegerType()), ("lic", T.IntegerType())))
+    current = _run(seen, state_dir, list(UNIT_KEY),
+                   _schema(("CRASH_ID", _L), ("UNIT_NBR", T.IntegerType()),
+                           ("hnr", T.IntegerType()), ("lic", T.IntegerType())), compact_every)
     return count_rows(current.where((F.col("hnr") == 1) & (F.col("lic") == 1)))

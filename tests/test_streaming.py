@@ -55,8 +55,11 @@ def test_running_counts_equal_batch_answers(spark, small, scratch_dir):
     d, t = small
     persons = t["primary_person"].collect()
     for _ in land(spark, persons, "primary_person", f"{scratch_dir}/p"):
-        mf = running.running_multi_fatality_crashes(spark, f"{scratch_dir}/p/*", f"{scratch_dir}/s1")
-        st = running.running_non_female_state_counts(spark, f"{scratch_dir}/p/*", f"{scratch_dir}/s2")
+        # Compacting after every batch, or every second one, must not change answers.
+        mf = running.running_multi_fatality_crashes(spark, f"{scratch_dir}/p/*", f"{scratch_dir}/s1",
+                                                    compact_every=1)
+        st = running.running_non_female_state_counts(spark, f"{scratch_dir}/p/*", f"{scratch_dir}/s2",
+                                                     compact_every=2)
         az = running.running_alcohol_zip_counts(spark, f"{scratch_dir}/p/*", t, f"{scratch_dir}/s3")
         fm = running.running_fatal_no_airbag_makes(spark, f"{scratch_dir}/p/*", t, f"{scratch_dir}/s4")
     assert mf.collect() == A.multi_fatality_crashes(t).collect()
@@ -75,7 +78,7 @@ def test_hit_and_run_matches_when_one_side_is_late(spark, small, scratch_dir):
     assert got.first().value == 0
     for _ in land(spark, t["units"].collect(), "units", f"{scratch_dir}/u", parts=2):
         got = running.running_hit_and_run_units(spark, f"{scratch_dir}/u/*", f"{scratch_dir}/p/*",
-                                                f"{scratch_dir}/s")
+                                                f"{scratch_dir}/s", compact_every=2)
     assert got.collect() == A.licensed_hit_and_run_units(t).collect()
 
 
