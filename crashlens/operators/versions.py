@@ -1,27 +1,18 @@
-"""Latest-version selection and a keyed table kept at its highest version.
+"""Latest-version selection.
 
 ``latest_by_version`` keeps, per key, the row with the highest version.  It is
 a max over a struct that leads with the version, which Spark aggregates in two
 steps (partial per task, then final per key), so a key with many versions or
 many copies costs one row per task before the shuffle.
-
-``upsert_latest`` keeps such a table on storage.  Each application writes a
-new snapshot folder ``v=<n>`` holding max-merge(previous snapshot, new rows) and
-marks it complete with ``_SUCCESS``; readers take the highest complete
-snapshot.  Max-merge is idempotent, commutative and associative, so replaying a
-batch, applying batches in another order or splitting them differently gives
-the same table, and a snapshot never replaces a row with a lower version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.sources import fs
-
 
 def latest_by_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """One row per key: the row with the highest ``version``; all columns unchanged.
@@ -34,44 +25,3 @@ def latest_by_version(df: DataFrame, keys: Sequence[str], version: str) -> DataF
     return (df.groupBy(*keys).agg(best)
             .select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in [version] + others])
             .select(*df.columns))
-
-
-def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    done = []
-    for name in fs.list_children(spark, table_dir):
-        if name.startswith("v=") and fs.exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            done.append(int(name[2:]))
-    return sorted(done)
-
-
-def current_snapshot(spark: SparkSession, table_dir: str) -> int | None:
-    snaps = _snapshots(spark, table_dir)
-    return snaps[-1] if snaps else None
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The current content of a table kept by :func:`upsert_latest`; empty if none yet."""
-    snap = current_snapshot(spark, table_dir)
-    if snap is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/v={snap}")
-
-
-def upsert_latest(updates: DataFrame, table_dir: str, keys: Sequence[str], version: str,
-                  snapshot: int | None = None) -> int:
-    """Merges ``updates`` into the table at ``table_dir`` keeping the highest version per key.
-
-    ``snapshot`` names the snapshot to write (a stream passes its batch id so a
-    replayed batch rewrites the same folder); by default the next one.  The base
-    is the highest complete snapshot below it.  Returns the snapshot written.
-    """
-    spark = updates.sparkSession
-    done = _snapshots(spark, table_dir)
-    if snapshot is None:
-        snapshot = (done[-1] + 1) if done else 0
-    base = [s for s in done if s < snapshot]
-    merged = updates
-    if base:
-        merged = spark.read.schema(updates.schema).parquet(f"{table_dir}/v={base[-1]}").unionByName(updates)
-    latest_by_version(merged, keys, version).write.mode("overwrite").parquet(f"{table_dir}/v={snapshot}")
-    return snapshot

@@ -2,8 +2,8 @@
 person-vehicle fact table shared by the per-unit analyses.
 
 Writers take an explicit folder.  Every write either replaces a folder the job
-owns or adds a new complete snapshot, so a job that dies half way can simply be
-run again.
+owns or adds a complete change of a keyed table, so a job that dies half way
+can simply be run again.
 """
 
 from __future__ import annotations
@@ -11,23 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.versions import read_latest, upsert_latest
+from crashlens.sources.keyed import COMPACT_EVERY, apply_change, read_current
 from crashlens.plans import quality
 from crashlens.sources.tables import SCHEMAS
 
 
-def apply_crash_reports(reports: DataFrame, current_dir: str, snapshot: int | None = None) -> int:
+def apply_crash_reports(reports: DataFrame, current_dir: str, change: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> int:
     """Upserts crash report rows into the current crash table at ``current_dir``.
 
-    A row replaces the stored row of its crash only when its version is
-    higher; applying the same rows again leaves the table unchanged.
+    The rows' latest version per crash is written as one change of the keyed
+    table; a stored row is replaced only by a higher version, and applying the
+    same rows again leaves the table unchanged.  ``change`` numbers the change
+    (a stream passes its batch id, so a replayed batch rewrites the same one).
     """
-    return upsert_latest(reports.select(*SCHEMAS["crash_reports"].fieldNames()), current_dir,
-                         ["CRASH_ID"], "VERSION_NBR", snapshot)
+    return apply_change(reports, current_dir, ["CRASH_ID"], SCHEMAS["crash_reports"], "VERSION_NBR",
+                        change, compact_every)
 
 
 def read_current_crashes(spark: SparkSession, current_dir: str) -> DataFrame:
-    return read_latest(spark, current_dir, SCHEMAS["crash_reports"])
+    """The current crash table: the highest-version report of each crash."""
+    return read_current(spark, current_dir, ["CRASH_ID"], SCHEMAS["crash_reports"], "VERSION_NBR")
 
 
 def quarantine_crash_reports(reports: DataFrame, current_dir: str, quarantine_dir: str,

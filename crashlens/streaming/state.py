@@ -1,14 +1,11 @@
-"""Running results of stateful streams, kept as a compacted change log on storage.
+"""Running results of stateful streams, kept as a keyed change log on storage.
 
 A streaming aggregation runs in update mode: Spark's state store keeps the
 running value per key across batches and restarts (in the checkpoint), and
-each micro-batch emits only the keys whose value changed.  The sink writes
-those rows to ``<log>/batch=<id>``, overwriting that folder if the batch is
-replayed, so the log is exactly-once.  Every ``compact_every`` batches it also
-writes ``<log>/_snapshot/upto=<id>``, the newest row per key up to that batch.
-The current result is the newest row per key over the latest snapshot and the
-batches after it, so reading it costs one snapshot plus at most
-``compact_every`` batches, however long the stream has run.
+each micro-batch emits only the keys whose value changed.  The sink applies
+those rows as change ``<batch id>`` of a keyed table (see
+:mod:`crashlens.sources.keyed`), rewriting it if the batch is replayed, so the
+log is exactly-once; the newest change of a key is its current value.
 """
 
 from __future__ import annotations
@@ -16,63 +13,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.operators.versions import latest_by_version
-from crashlens.sources import fs
+from crashlens.sources.keyed import COMPACT_EVERY, apply_change, read_current
 from crashlens.sources.workspace import cut_lineage
 from crashlens.streaming.files import for_each_batch
 
-COMPACT_EVERY = 20
 
-
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    return sorted(int(n[len(prefix):]) for n in fs.list_children(spark, folder)
-                  if n.startswith(prefix) and fs.exists(spark, f"{folder}/{n}/_SUCCESS"))
-
-
-def _log_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-
-
-def read_running(spark: SparkSession, log_dir: str, keys: Sequence[str], schema: T.StructType,
-                 upto: int | None = None) -> DataFrame:
-    """The current value per key (as of batch ``upto``, by default the latest):
-    its row from the newest batch that changed it."""
-    log_schema = _log_schema(schema)
-    snaps = [s for s in _numbered(spark, f"{log_dir}/_snapshot", "upto=") if upto is None or s <= upto]
-    base = snaps[-1] if snaps else -1
-    batches = [b for b in _numbered(spark, log_dir, "batch=") if b > base and (upto is None or b <= upto)]
-    parts = []
-    if snaps:
-        parts.append(spark.read.schema(log_schema).parquet(f"{log_dir}/_snapshot/upto={base}"))
-    if batches:
-        parts.append(spark.read.schema(log_schema).option("basePath", log_dir)
-                     .parquet(*[f"{log_dir}/batch={b}" for b in batches]))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_by_version(log, keys, "batch").select(*schema.fieldNames())
-
-
-def write_changes(log_dir: str, keys: Sequence[str], schema: T.StructType, compact_every: int = COMPACT_EVERY):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            spark = batch.sparkSession
-            current = read_running(spark, log_dir, keys, schema, upto=batch_id)
-            # Snapshot rows carry the batch id of this compaction, newer than any row in it.
-            (current.withColumn("batch", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").parquet(f"{log_dir}/_snapshot/upto={batch_id}"))
-    return sink
+def read_running(spark: SparkSession, log_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The current value per key: its row from the newest batch that changed it."""
+    return read_current(spark, log_dir, keys, schema)
 
 
 def run_running_aggregate(aggregate: DataFrame, log_dir: str, checkpoint_dir: str, keys: Sequence[str],
                           schema: T.StructType, compact_every: int = COMPACT_EVERY) -> None:
     """Runs a streaming aggregation until caught up, logging changed rows per batch."""
-    for_each_batch(aggregate, write_changes(log_dir, keys, schema, compact_every), checkpoint_dir,
-                   output_mode="update")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        apply_change(batch, log_dir, keys, schema, change=batch_id, compact_every=compact_every)
+    for_each_batch(aggregate, sink, checkpoint_dir, output_mode="update")
 
 
 def materialise(df: DataFrame) -> DataFrame:
