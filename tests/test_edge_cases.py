@@ -1,7 +1,6 @@
 """Hand-worked cases on tiny tables built here: ties, repeated keys, NULLs, empty input."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.operators.relational import keep_frequent
 from crashlens.functions.predicates import is_real_label
