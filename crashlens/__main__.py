@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
         numbers = parse_selection(args.select)
     except ValueError as exc:
         parser.error(str(exc))
-    spark = SparkSession.builder.appName("crashlens-report").getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName("crashlens-report").getOrCreate()
     try:
         if args.csv:
             root = args.tables.rstrip("/")
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         if sheet is not None:
             sheet.show(truncate=False)
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 
