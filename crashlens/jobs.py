@@ -265,3 +265,11 @@ def light_weather_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFr
 
 def unit_death_count_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unit_death_count_agreement(open_tables(spark, tables_dir))
+
+
+def late_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.late_report_revisions(open_tables(spark, tables_dir))
+
+
+def county_speed_limit_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.county_speed_limit_fatality_rates(open_tables(spark, tables_dir))

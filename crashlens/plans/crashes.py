@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import labels as L
@@ -322,3 +322,72 @@ SELECT u.VEH_MAKE_ID, count(*)::BIGINT AS units,
 FROM u LEFT JOIN k ON u.CRASH_ID = k.CRASH_ID AND u.UNIT_NBR = k.UNIT_NBR
 GROUP BY 1
 """
+
+
+def late_report_revisions(t: Tables) -> DataFrame:
+    """Per UTC month of a crash's first report: crashes reported in more than one
+    version, and how many of those moved to another county or speed limit between
+    the first and the latest version (NULL compared as a value)."""
+    reports = t["crash_reports"]
+    fields = [F.col("VERSION_NBR"), F.col("CNTY_ID"), F.col("SPEED_LIMIT")]
+    per_crash = reports.groupBy("CRASH_ID").agg(
+        F.min(F.struct(*fields)).alias("first"), F.max(F.struct(*fields)).alias("last"),
+        F.min("REPORTED_AT").alias("first_reported"))
+    revised = per_crash.where(F.col("first.VERSION_NBR") != F.col("last.VERSION_NBR"))
+    moved_county = ~F.col("first.CNTY_ID").eqNullSafe(F.col("last.CNTY_ID"))
+    moved_limit = ~F.col("first.SPEED_LIMIT").eqNullSafe(F.col("last.SPEED_LIMIT"))
+    return (revised.groupBy(utc_month("first_reported").alias("month"))
+            .agg(F.count(F.lit(1)).alias("revised_crashes"),
+                 F.count(F.when(moved_county, True)).alias("county_changed"),
+                 F.count(F.when(moved_limit, True)).alias("speed_limit_changed")))
+
+
+LATE_REPORT_REVISIONS_SQL = """
+WITH v AS (SELECT CRASH_ID, min(VERSION_NBR) AS lo, max(VERSION_NBR) AS hi, min(REPORTED_AT) AS f
+           FROM crash_reports GROUP BY 1 HAVING min(VERSION_NBR) <> max(VERSION_NBR)),
+a AS (SELECT DISTINCT r.CRASH_ID, r.CNTY_ID, r.SPEED_LIMIT FROM crash_reports r JOIN v
+      ON r.CRASH_ID = v.CRASH_ID AND r.VERSION_NBR = v.lo),
+b AS (SELECT DISTINCT r.CRASH_ID, r.CNTY_ID, r.SPEED_LIMIT FROM crash_reports r JOIN v
+      ON r.CRASH_ID = v.CRASH_ID AND r.VERSION_NBR = v.hi)
+SELECT date_trunc('month', timezone('UTC', v.f))::DATE AS month, count(*)::BIGINT AS revised_crashes,
+       (count(*) FILTER (WHERE a.CNTY_ID IS DISTINCT FROM b.CNTY_ID))::BIGINT AS county_changed,
+       (count(*) FILTER (WHERE a.SPEED_LIMIT IS DISTINCT FROM b.SPEED_LIMIT))::BIGINT AS speed_limit_changed
+FROM v JOIN a ON v.CRASH_ID = a.CRASH_ID JOIN b ON v.CRASH_ID = b.CRASH_ID
+GROUP BY 1
+"""
+
+def speed_limit_band(col: str = "SPEED_LIMIT") -> Column:
+    """'<=30', '31-45', '46-60' or '61+' for a valid limit; NULL for a missing or
+    non-positive one."""
+    c = F.col(col)
+    return (F.when(c.isNull() | (c <= 0), F.lit(None).cast("string"))
+            .when(c <= 30, "<=30").when(c <= 45, "31-45").when(c <= 60, "46-60").otherwise("61+"))
+
+
+def county_speed_limit_fatality_rates(t: Tables) -> DataFrame:
+    """Per county and posted speed-limit band of the current crash report: crashes,
+    crashes with a killed person and the fatal share; invalid limits are left out."""
+    reports = t["crash_reports"].select("CRASH_ID", "VERSION_NBR", "CNTY_ID", "SPEED_LIMIT")
+    current = latest_by_version(reports, ["CRASH_ID"], "VERSION_NBR").withColumn("band", speed_limit_band())
+    fatal = killed_persons(t).select("CRASH_ID").distinct().withColumn("fatal", F.lit(1))
+    return (current.where(F.col("band").isNotNull()).join(fatal, "CRASH_ID", "left")
+            .groupBy("CNTY_ID", F.col("band").alias("speed_limit_band"))
+            .agg(F.count(F.lit(1)).alias("crashes"), F.count("fatal").alias("fatal_crashes"))
+            .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes")))
+
+
+COUNTY_SPEED_LIMIT_FATALITY_RATES_SQL = """
+WITH cur AS (
+  SELECT DISTINCT r.CRASH_ID, r.CNTY_ID, r.SPEED_LIMIT FROM crash_reports r
+  JOIN (SELECT CRASH_ID, max(VERSION_NBR) AS v FROM crash_reports GROUP BY 1) m
+    ON r.CRASH_ID = m.CRASH_ID AND r.VERSION_NBR = m.v),
+f AS (SELECT DISTINCT CRASH_ID FROM primary_person WHERE PRSN_INJRY_SEV_ID = 'KILLED')
+SELECT CNTY_ID,
+       CASE WHEN SPEED_LIMIT <= 30 THEN '<=30' WHEN SPEED_LIMIT <= 45 THEN '31-45'
+            WHEN SPEED_LIMIT <= 60 THEN '46-60' ELSE '61+' END AS speed_limit_band,
+       count(*)::BIGINT AS crashes, count(f.CRASH_ID)::BIGINT AS fatal_crashes,
+       count(f.CRASH_ID) / count(*) AS fatal_share
+FROM cur LEFT JOIN f ON cur.CRASH_ID = f.CRASH_ID
+WHERE SPEED_LIMIT > 0
+GROUP BY 1, 2
+"""

@@ -37,6 +37,8 @@ CASES = [
     (jobs.speeding_charges_by_county, C.SPEEDING_CHARGES_BY_COUNTY_SQL),
     (jobs.light_weather_fatality_rates, C.LIGHT_WEATHER_FATALITY_RATES_SQL),
     (jobs.unit_death_count_agreement, C.UNIT_DEATH_COUNT_AGREEMENT_SQL),
+    (jobs.late_report_revisions, C.LATE_REPORT_REVISIONS_SQL),
+    (jobs.county_speed_limit_fatality_rates, C.COUNTY_SPEED_LIMIT_FATALITY_RATES_SQL),
 ]
 
 
