@@ -273,3 +273,11 @@ def late_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def county_speed_limit_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.county_speed_limit_fatality_rates(open_tables(spark, tables_dir))
+
+
+def repeat_vehicle_hit_and_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.repeat_vehicle_hit_and_run_rate(open_tables(spark, tables_dir))
+
+
+def zip_alcohol_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.zip_alcohol_trend(open_tables(spark, tables_dir))

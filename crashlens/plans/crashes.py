@@ -391,3 +391,60 @@ FROM cur LEFT JOIN f ON cur.CRASH_ID = f.CRASH_ID
 WHERE SPEED_LIMIT > 0
 GROUP BY 1, 2
 """
+
+
+def repeat_vehicle_hit_and_run_rate(t: Tables) -> DataFrame:
+    """Hit-and-run share of vehicles seen in several crashes against those seen in one.
+
+    Per group ('repeat' for a VIN in two or more distinct crashes, 'single'
+    otherwise): distinct VINs, distinct unit keys carrying them, unit keys with a
+    hit-and-run row, and that share.
+    """
+    units = t["units"].where(F.col("VIN").isNotNull())
+    per_vin = units.groupBy("VIN").agg(F.countDistinct("CRASH_ID").alias("crashes"))
+    per_unit = units.groupBy("VIN", *UNIT_KEY).agg(
+        F.max((F.col("VEH_HNR_FL") == L.HIT_AND_RUN).cast("int")).alias("hnr"))
+    grouped = per_unit.join(per_vin, "VIN").withColumn(
+        "vehicle_group", F.when(F.col("crashes") >= 2, "repeat").otherwise("single"))
+    return (grouped.groupBy("vehicle_group")
+            .agg(F.countDistinct("VIN").alias("vins"), F.count(F.lit(1)).alias("units"),
+                 F.coalesce(F.sum("hnr"), F.lit(0)).cast("long").alias("hit_and_run_units"))
+            .withColumn("hit_and_run_share", F.col("hit_and_run_units") / F.col("units")))
+
+
+REPEAT_VEHICLE_HIT_AND_RUN_RATE_SQL = """
+WITH u AS (SELECT * FROM units WHERE VIN IS NOT NULL),
+v AS (SELECT VIN, count(DISTINCT CRASH_ID) AS crashes FROM u GROUP BY 1),
+k AS (SELECT VIN, CRASH_ID, UNIT_NBR, max(CASE WHEN VEH_HNR_FL = 'Y' THEN 1 ELSE 0 END) AS hnr FROM u GROUP BY 1, 2, 3)
+SELECT CASE WHEN v.crashes >= 2 THEN 'repeat' ELSE 'single' END AS vehicle_group,
+       count(DISTINCT k.VIN)::BIGINT AS vins, count(*)::BIGINT AS units, sum(k.hnr)::BIGINT AS hit_and_run_units,
+       sum(k.hnr) / count(*) AS hit_and_run_share
+FROM k JOIN v ON k.VIN = v.VIN
+GROUP BY 1
+"""
+
+
+def zip_alcohol_trend(t: Tables) -> DataFrame:
+    """Distinct persons with a driver ZIP in alcohol-involved units, per ZIP and UTC
+    year of the current crash time (NULL year without a report or a time)."""
+    alcohol_keys = A.alcohol_units(t).select(*UNIT_KEY).distinct()
+    persons = (t["primary_person"].where(F.col("DRVR_ZIP").isNotNull())
+               .select(*PERSON_KEY, "DRVR_ZIP").distinct()
+               .join(alcohol_keys, list(UNIT_KEY), "left_semi"))
+    times = current_crash_facts(t).select("CRASH_ID", utc_year("CRASH_TS").alias("year"))
+    return (persons.join(times, "CRASH_ID", "left")
+            .groupBy("DRVR_ZIP", "year").agg(F.count(F.lit(1)).alias("persons")))
+
+
+ZIP_ALCOHOL_TREND_SQL = f"""
+WITH {_CURRENT_SQL},
+p AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, DRVR_ZIP FROM primary_person pp
+      WHERE DRVR_ZIP IS NOT NULL AND EXISTS (SELECT 1 FROM units u WHERE u.CRASH_ID = pp.CRASH_ID
+        AND u.UNIT_NBR = pp.UNIT_NBR
+        AND (u.CONTRIB_FACTR_1_ID IN ('UNDER INFLUENCE - ALCOHOL', 'HAD BEEN DRINKING')
+          OR u.CONTRIB_FACTR_2_ID IN ('UNDER INFLUENCE - ALCOHOL', 'HAD BEEN DRINKING')
+          OR u.CONTRIB_FACTR_P1_ID IN ('UNDER INFLUENCE - ALCOHOL', 'HAD BEEN DRINKING'))))
+SELECT p.DRVR_ZIP, year(timezone('UTC', c.CRASH_TS))::INT AS year, count(*)::BIGINT AS persons
+FROM p LEFT JOIN current c ON p.CRASH_ID = c.CRASH_ID
+GROUP BY 1, 2
+"""

@@ -39,6 +39,8 @@ CASES = [
     (jobs.unit_death_count_agreement, C.UNIT_DEATH_COUNT_AGREEMENT_SQL),
     (jobs.late_report_revisions, C.LATE_REPORT_REVISIONS_SQL),
     (jobs.county_speed_limit_fatality_rates, C.COUNTY_SPEED_LIMIT_FATALITY_RATES_SQL),
+    (jobs.repeat_vehicle_hit_and_run_rate, C.REPEAT_VEHICLE_HIT_AND_RUN_RATE_SQL),
+    (jobs.zip_alcohol_trend, C.ZIP_ALCOHOL_TREND_SQL),
 ]
 
 
