@@ -1,4 +1,10 @@
-"""File-stream plumbing shared by the streaming jobs."""
+"""File-stream plumbing shared by the streaming jobs.
+
+Every writer runs with ``trigger(availableNow=True)`` by default: it processes
+what has landed and stops, and the job then reads its result.  Passing another
+trigger, for example ``{"processingTime": "1 minute"}``, starts the same query
+to run continuously and returns its ``StreamingQuery`` handle instead.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
@@ -25,26 +33,39 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def append_files(stream: DataFrame, table_dir: str, checkpoint_dir: str, name: str | None = None) -> None:
-    """Appends a stream to a Parquet table exactly once and waits until caught up.
+def _start(writer: DataStreamWriter, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
+    trigger = trigger or AVAILABLE_NOW
+    writer = writer.trigger(**trigger)
+    query = writer.start(path) if path else writer.start()
+    if trigger == AVAILABLE_NOW:
+        run_until_caught_up(query)
+        return None
+    return query
+
+
+def append_files(stream: DataFrame, table_dir: str, checkpoint_dir: str, name: str | None = None,
+                 trigger: dict | None = None) -> StreamingQuery | None:
+    """Appends a stream to a Parquet table exactly once.
 
     The file sink commits each batch to its own log, so a batch replayed after
     a failure is not written twice and readers see only committed files.
+    Returns None once caught up (available-now), or the running query.
     """
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint_dir))
     if name:
         writer = writer.queryName(name)
-    run_until_caught_up(writer.start(table_dir))
+    return _start(writer, trigger, table_dir)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint_dir: str,
-                   output_mode: str = "append") -> None:
-    """Runs ``fn(batch, batch_id)`` on each micro-batch until caught up.
+                   output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery | None:
+    """Runs ``fn(batch, batch_id)`` on each micro-batch.
 
     ``fn`` must be idempotent per batch id: after a failure the last batch is
-    handed over again with the same id.
+    handed over again with the same id.  Returns None once caught up
+    (available-now), or the running query.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
+              .option("checkpointLocation", checkpoint_dir))
+    return _start(writer, trigger)

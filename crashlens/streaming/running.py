@@ -4,7 +4,9 @@ Each job reads the arriving table as a file stream, joins it with tables that
 are complete before the stream starts (computed once and stored), keeps the
 running aggregate in the state store and logs changed rows per batch (see
 :mod:`crashlens.streaming.state`).  It runs until everything that has landed
-is processed and returns the current result.  Counting joins never build their
+is processed and returns the current result; given a continuous ``trigger``
+(for example ``{"processingTime": "1 minute"}``) it starts the query and
+returns its handle instead, and :func:`current_result` reads the result.  Counting joins never build their
 pairs: the static side is pre-counted per join key, and each arriving row adds
 its key's count.
 """
@@ -31,49 +33,63 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 def _run(aggregate: DataFrame, state_dir: str, keys: list[str], schema: T.StructType,
-         compact_every: int) -> DataFrame:
-    """Runs the aggregation until caught up and returns the current value per key."""
+         compact_every: int, trigger: dict | None = None):
+    """Runs the aggregation until caught up and returns the current value per key;
+    with a continuous trigger, starts it and returns the running query."""
     spark = aggregate.sparkSession
-    run_running_aggregate(aggregate, f"{state_dir}/changes", f"{state_dir}/checkpoint", keys, schema,
-                          compact_every)
+    query = run_running_aggregate(aggregate, f"{state_dir}/changes", f"{state_dir}/checkpoint", keys, schema,
+                                  compact_every, trigger)
+    if query is not None:
+        return query
+    return read_running(spark, f"{state_dir}/changes", keys, schema)
+
+
+def current_result(spark: SparkSession, state_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The current value per key of a running job started with a continuous trigger."""
     return read_running(spark, f"{state_dir}/changes", keys, schema)
 
 
 def running_multi_fatality_crashes(spark: SparkSession, persons_landing: str, state_dir: str,
                                    gender: str = L.MALE, more_than: int = 2,
-                                   compact_every: int = COMPACT_EVERY) -> DataFrame:
+                                   compact_every: int = COMPACT_EVERY,
+                                   trigger: dict | None = None) -> DataFrame:
     """Crashes with more than ``more_than`` killed persons of ``gender`` among the
     person rows arrived so far (repeats count each time); one row, ``value``."""
     persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"])
     per_crash = (persons.where(all_equal({"PRSN_GNDR_ID": gender, "PRSN_INJRY_SEV_ID": L.KILLED}))
                  .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n")))
-    current = _run(per_crash, state_dir, ["CRASH_ID"], _schema(("CRASH_ID", _L), ("n", _L)), compact_every)
+    current = _run(per_crash, state_dir, ["CRASH_ID"], _schema(("CRASH_ID", _L), ("n", _L)), compact_every, trigger)
+    if not isinstance(current, DataFrame):
+        return current
     return count_rows(current.where(F.col("n") > more_than))
 
 
 def running_non_female_state_counts(spark: SparkSession, persons_landing: str, state_dir: str,
-                                    compact_every: int = COMPACT_EVERY) -> DataFrame:
+                                    compact_every: int = COMPACT_EVERY,
+                                    trigger: dict | None = None) -> DataFrame:
     """Non-female person rows per licence state (not NULL or 'Other') arrived so far."""
     persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"])
     counts = (persons.where((F.col("PRSN_GNDR_ID") != L.FEMALE) & none_of("DRVR_LIC_STATE_ID", [L.OTHER_STATE]))
               .groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("count")))
     return _run(counts, state_dir, ["DRVR_LIC_STATE_ID"],
-                _schema(("DRVR_LIC_STATE_ID", T.StringType()), ("count", _L)), compact_every)
+                _schema(("DRVR_LIC_STATE_ID", T.StringType()), ("count", _L)), compact_every, trigger)
 
 
 def running_alcohol_zip_counts(spark: SparkSession, persons_landing: str, t: Tables, state_dir: str,
-                               compact_every: int = COMPACT_EVERY) -> DataFrame:
+                               compact_every: int = COMPACT_EVERY,
+                               trigger: dict | None = None) -> DataFrame:
     """(arrived person row with a ZIP, alcohol unit row) pairs per ZIP; ``t`` holds units."""
     unit_counts = materialise(A.alcohol_units(t).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("u")))
     persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"]).where(is_present("DRVR_ZIP"))
     counts = (persons.join(unit_counts, list(UNIT_KEY))
               .groupBy("DRVR_ZIP").agg(F.sum("u").cast("long").alias("count")))
     return _run(counts, state_dir, ["DRVR_ZIP"], _schema(("DRVR_ZIP", T.StringType()), ("count", _L)),
-                compact_every)
+                compact_every, trigger)
 
 
 def running_fatal_no_airbag_makes(spark: SparkSession, persons_landing: str, t: Tables,
-                                  state_dir: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                                  state_dir: str, compact_every: int = COMPACT_EVERY,
+                                  trigger: dict | None = None) -> DataFrame:
     """(arrived killed driver without airbag, unit row of a known make) pairs per make."""
     unit_counts = materialise(t["units"].where(none_of("VEH_MAKE_ID", L.NO_MAKE))
                               .groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("u")))
@@ -82,12 +98,13 @@ def running_fatal_no_airbag_makes(spark: SparkSession, persons_landing: str, t:
     counts = (persons.join(unit_counts, list(UNIT_KEY))
               .groupBy("VEH_MAKE_ID").agg(F.sum("u").cast("long").alias("count")))
     return _run(counts, state_dir, ["VEH_MAKE_ID"], _schema(("VEH_MAKE_ID", T.StringType()), ("count", _L)),
-                compact_every)
+                compact_every, trigger)
 
 
 def running_speeding_makes(spark: SparkSession, charges_landing: str, t: Tables, state_dir: str,
                            colours: int = 10, states: int = 25,
-                           compact_every: int = COMPACT_EVERY) -> DataFrame:
+                           compact_every: int = COMPACT_EVERY,
+                           trigger: dict | None = None) -> DataFrame:
     """(arrived speeding charge, licensed person, frequent unit) triples per make.
 
     The colour and state sets come from the complete units table; each
@@ -102,11 +119,12 @@ def running_speeding_makes(spark: SparkSession, charges_landing: str, t: Tables,
     counts = (charges.join(weights, "CRASH_ID")
               .groupBy("VEH_MAKE_ID").agg(F.sum("w").cast("long").alias("count")))
     return _run(counts, state_dir, ["VEH_MAKE_ID"], _schema(("VEH_MAKE_ID", T.StringType()), ("count", _L)),
-                compact_every)
+                compact_every, trigger)
 
 
 def running_hit_and_run_units(spark: SparkSession, units_landing: str, persons_landing: str,
-                              state_dir: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                              state_dir: str, compact_every: int = COMPACT_EVERY,
+                              trigger: dict | None = None) -> DataFrame:
     """Distinct unit keys with an arrived hit-and-run unit row and an arrived person
     row holding a listed licence, whichever arrives first; one row, ``value``.
 
@@ -122,5 +140,7 @@ def running_hit_and_run_units(spark: SparkSession, units_landing: str, persons_l
     seen = units.unionByName(persons).groupBy(*UNIT_KEY).agg(F.max("hnr").alias("hnr"), F.max("lic").alias("lic"))
     current = _run(seen, state_dir, list(UNIT_KEY),
                    _schema(("CRASH_ID", _L), ("UNIT_NBR", T.IntegerType()),
-                           ("hnr", T.IntegerType()), ("lic", T.IntegerType())), compact_every)
+                           ("hnr", T.IntegerType()), ("lic", T.IntegerType())), compact_every, trigger)
+    if not isinstance(current, DataFrame):
+        return current
     return count_rows(current.where((F.col("hnr") == 1) & (F.col("lic") == 1)))

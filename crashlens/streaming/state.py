@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.sources.keyed import COMPACT_EVERY, apply_change, read_current
 from crashlens.sources.workspace import cut_lineage
@@ -26,11 +27,13 @@ def read_running(spark: SparkSession, log_dir: str, keys: Sequence[str], schema:
 
 
 def run_running_aggregate(aggregate: DataFrame, log_dir: str, checkpoint_dir: str, keys: Sequence[str],
-                          schema: T.StructType, compact_every: int = COMPACT_EVERY) -> None:
-    """Runs a streaming aggregation until caught up, logging changed rows per batch."""
+                          schema: T.StructType, compact_every: int = COMPACT_EVERY,
+                          trigger: dict | None = None) -> StreamingQuery | None:
+    """Runs a streaming aggregation, logging changed rows per batch; waits until
+    caught up (available-now) or returns the running query."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         apply_change(batch, log_dir, keys, schema, change=batch_id, compact_every=compact_every)
-    for_each_batch(aggregate, sink, checkpoint_dir, output_mode="update")
+    return for_each_batch(aggregate, sink, checkpoint_dir, output_mode="update", trigger=trigger)
 
 
 def materialise(df: DataFrame) -> DataFrame:

@@ -78,14 +78,16 @@ def _step(state_dir: str, lateness_days: int):
 
 
 def weekly_first_reports(spark: SparkSession, landing_dir: str, state_dir: str, lateness_days: int = 14,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = 1, trigger: dict | None = None):
     """Runs the weekly count over reports landed so far; returns (week, crashes) for
-    every week with a kept report, closed weeks final and open weeks so far."""
+    every week with a kept report, closed weeks final and open weeks so far.  With
+    a continuous ``trigger`` it returns the running query; :func:`read_weekly`
+    reads the result."""
     stream = (read_arrivals(spark, landing_dir, SCHEMAS["crash_reports"],
                             max_files_per_trigger=max_files_per_trigger)
               .where((F.col("VERSION_NBR") == 1) & F.col("CRASH_TS").isNotNull()))
-    for_each_batch(stream, _step(state_dir, lateness_days), f"{state_dir}/checkpoint")
-    return read_weekly(spark, state_dir)
+    query = for_each_batch(stream, _step(state_dir, lateness_days), f"{state_dir}/checkpoint", trigger=trigger)
+    return query or read_weekly(spark, state_dir)
 
 
 def read_weekly(spark: SparkSession, state_dir: str) -> DataFrame:

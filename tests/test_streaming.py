@@ -113,3 +113,21 @@ def test_weekly_watermark_matches_definition(spark, small, scratch_dir):
     # Rerunning with nothing new changes nothing.
     again = weekly.weekly_first_reports(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/state")
     assert sorted((r.week, r.crashes) for r in again.collect()) == want
+
+
+def test_continuous_trigger_returns_a_running_query(spark, small, scratch_dir):
+    d, t = small
+    rows = t["primary_person"].collect()
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], SCHEMAS["primary_person"]).write.parquet(f"{scratch_dir}/in/a")
+    query = running.running_non_female_state_counts(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/s",
+                                                    trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(rows[half:], SCHEMAS["primary_person"]).write.parquet(f"{scratch_dir}/in/b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = running.current_result(spark, f"{scratch_dir}/s", ["DRVR_LIC_STATE_ID"],
+                                 A.non_female_state_counts(t).schema)
+    assert normalized(got.collect()) == normalized(A.non_female_state_counts(t).collect())
