@@ -49,7 +49,8 @@ def quarantine_crash_reports(reports: DataFrame, current_dir: str, quarantine_di
     passed = checked.where(F.col("reason").isNull())
     failed.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch}")
     apply_crash_reports(passed.drop("reason"), current_dir)
-    kept = spark.read.parquet(f"{quarantine_dir}/batch={batch}").select("CRASH_ID", "VERSION_NBR", "reason")
+    kept = (spark.read.schema(failed.schema).parquet(f"{quarantine_dir}/batch={batch}")
+            .select("CRASH_ID", "VERSION_NBR", "reason"))
     return kept.unionByName(passed.select("CRASH_ID", "VERSION_NBR", "reason"))
 
 
@@ -57,4 +58,4 @@ def write_person_vehicle_facts(facts: DataFrame, table_dir: str) -> DataFrame:
     """Writes the person-vehicle pairs as a Parquet table (replacing this folder only)
     and returns the table as read back."""
     facts.write.mode("overwrite").parquet(table_dir)
-    return facts.sparkSession.read.parquet(table_dir)
+    return facts.sparkSession.read.schema(facts.schema).parquet(table_dir)
