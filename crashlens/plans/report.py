@@ -28,6 +28,20 @@ SHEET_SCHEMA = T.StructType([T.StructField("Analysis No.", T.IntegerType()),
                              T.StructField("value", T.LongType())])
 
 
+EXTRACTS_NAME = "extract_rows"
+EXTRACTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
+
+
+def extract_rows(t: Tables) -> DataFrame:
+    """Rows per loaded extract, all six included: a record of what a report run read."""
+    parts = [t[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name in REPORT_TABLES if name in t]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def answer_path(out_dir: str, number: int) -> str:
     return f"{out_dir.rstrip('/')}/analysis_{number}"
 
@@ -81,7 +95,8 @@ def run_report(t: Tables, out_dir: str, selection: str | Iterable[int] = "all")
 
     Table answers go to ``analysis_<n>``; the scalar answers of the selection
     go to ``single_value_answers`` with the header ``Analysis No.,description,value``.
-    No answer sheet is written when no scalar analysis is selected.  Returns
+    No answer sheet is written when no scalar analysis is selected.  Every run
+    also writes ``extract_rows``, the row count of each of the six extracts.  Returns
     the answer sheet as read back (columns analysis_no, description, value),
     or None when none was written.
     """
@@ -92,6 +107,7 @@ def run_report(t: Tables, out_dir: str, selection: str | Iterable[int] = "all")
             missing = set(SCHEMAS[name].fieldNames()) - set(t[name].columns)
             if missing:
                 raise ValueError(f"{name} lacks columns {sorted(missing)}")
+    write_csv(extract_rows(t), f"{out_dir.rstrip('/')}/{EXTRACTS_NAME}", single_file=True)
     for n in numbers:
         fn, _, scalar = A.ANALYSES[n]
         if not scalar:

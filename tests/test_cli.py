@@ -10,7 +10,7 @@ from crashlens.sources.tables import REPORT_TABLES, open_tables
 
 def test_cli_runs_a_selection_from_parquet(spark, sf0001, scratch_dir):
     assert main(["report", "--tables", sf0001, "--out", f"{scratch_dir}/out", "--select", "4, 7"]) == 0
-    assert sorted(os.listdir(f"{scratch_dir}/out")) == ["analysis_7", "single_value_answers"]
+    assert sorted(os.listdir(f"{scratch_dir}/out")) == ["analysis_7", R.EXTRACTS_NAME, "single_value_answers"]
     assert [r.analysis_no for r in R.read_sheet(spark, f"{scratch_dir}/out").collect()] == [4]
 
 

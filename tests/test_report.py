@@ -84,6 +84,9 @@ def test_full_report_writes_every_answer(spark, sf0001, scratch_dir):
     values = {r.analysis_no: r.value for r in sheet.collect()}
     for n in (1, 2, 4, 9):
         assert values[n] == A.ANALYSES[n][0](t).first().value
+    read = {r.table_name: r.rows for r in C.read_answer(spark, f"{scratch_dir}/{R.EXTRACTS_NAME}",
+                                                          R.EXTRACTS_SCHEMA).collect()}
+    assert read == {n: t[n].count() for n in REPORT_TABLES}
 
 
 def test_selected_report_leaves_other_outputs(spark, sf0001, scratch_dir):
@@ -100,6 +103,7 @@ def test_selected_report_leaves_other_outputs(spark, sf0001, scratch_dir):
     other = f"{scratch_dir}/tables_only"
     assert R.run_report(t, other, "3,5") is None
     assert not os.path.exists(R.sheet_path(other))
+    assert sorted(os.listdir(other)) == ["analysis_3", "analysis_5", R.EXTRACTS_NAME]
 
 
 def test_bad_selection_touches_nothing(spark, sf0001, scratch_dir):
