@@ -61,7 +61,7 @@ def pair_counts(left: DataFrame, right: DataFrame, on: Sequence[str],
     Put the more selective side, or the side with repeated keys, on the left:
     the right side is shuffled once (or not at all when the counted side is
     small enough to broadcast), and a hot key on it is split by adaptive skew
-    handling, since its partner is a single row.
+    handling, since its partner is one row per ``left_by`` group.
     """
     on, left_by, right_by = list(on), list(left_by), list(right_by)
     counted = left.groupBy(*on, *left_by).agg(F.count(F.lit(1)).alias("_l"))

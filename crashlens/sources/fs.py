@@ -29,15 +29,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Full paths of the files directly under ``path`` ending in ``suffix``."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p)
-                  if s.isFile() and str(s.getPath().getName()).endswith(suffix))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small marker file, replacing an earlier one."""
     fs, p = _fs_and_path(spark, path)
@@ -58,10 +49,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Recursively removes a folder this library created itself in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
