@@ -36,11 +36,11 @@ def approx_age_quartiles_by_severity(t: Tables, accuracy: int = 10_000) -> DataF
 
 
 def alcohol_zip_weights(t: Tables) -> DataFrame:
-    """(DRVR_ZIP, weight) rows whose weights sum, per ZIP, to its alcohol pair count."""
-    persons = (t["primary_person"].where(is_present("DRVR_ZIP"))
-               .groupBy(*UNIT_KEY, "DRVR_ZIP").agg(F.count(F.lit(1)).alias("p")))
-    units = A.alcohol_units(t).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("u"))
-    return persons.join(units, list(UNIT_KEY)).select("DRVR_ZIP", (F.col("p") * F.col("u")).alias("weight"))
+    """(DRVR_ZIP, weight) rows whose weights sum, per ZIP, to its alcohol pair count:
+    one row per person with a ZIP, weighted by its unit's number of alcohol rows."""
+    persons = t["primary_person"].where(is_present("DRVR_ZIP")).select(*UNIT_KEY, "DRVR_ZIP")
+    units = A.alcohol_units(t).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("weight"))
+    return persons.join(units, list(UNIT_KEY)).select("DRVR_ZIP", "weight")
 
 
 def approx_top_alcohol_zips(t: Tables, k: int = 5, capacity: int = 2000) -> DataFrame:
