@@ -33,29 +33,31 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(writer: DataStreamWriter, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
+def _start(writer: DataStreamWriter, trigger: dict | None, path: str | None = None,
+           wait: bool = True) -> StreamingQuery | None:
     trigger = trigger or AVAILABLE_NOW
     writer = writer.trigger(**trigger)
     query = writer.start(path) if path else writer.start()
-    if trigger == AVAILABLE_NOW:
+    if trigger == AVAILABLE_NOW and wait:
         run_until_caught_up(query)
         return None
     return query
 
 
 def append_files(stream: DataFrame, table_dir: str, checkpoint_dir: str, name: str | None = None,
-                 trigger: dict | None = None) -> StreamingQuery | None:
+                 trigger: dict | None = None, wait: bool = True) -> StreamingQuery | None:
     """Appends a stream to a Parquet table exactly once.
 
     The file sink commits each batch to its own log, so a batch replayed after
     a failure is not written twice and readers see only committed files.
-    Returns None once caught up (available-now), or the running query.
+    Returns None once caught up (available-now), or the running query (also
+    for available-now when ``wait`` is false, so several can run at once).
     """
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     if name:
         writer = writer.queryName(name)
-    return _start(writer, trigger, table_dir)
+    return _start(writer, trigger, table_dir, wait)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint_dir: str,

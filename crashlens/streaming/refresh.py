@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans.report import run_report
 from crashlens.sources.tables import REPORT_TABLES, SCHEMAS, from_frames
-from crashlens.streaming.files import append_files, read_arrivals
+from crashlens.streaming.files import append_files, read_arrivals, run_until_caught_up
 
 
 def stored_table(store_dir: str, name: str) -> str:
@@ -24,13 +24,18 @@ def stored_table(store_dir: str, name: str) -> str:
 
 def ingest_landed_files(spark: SparkSession, landing: Mapping[str, str], store_dir: str,
                         fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Appends files that landed since the last call to the stored tables; returns them."""
-    out = {}
+    """Appends files that landed since the last call to the stored tables; returns them.
+
+    One stream per table; the streams run side by side in the session.
+    """
+    queries = []
     for name, landing_dir in landing.items():
         stream = read_arrivals(spark, landing_dir, SCHEMAS[name], fmt)
-        append_files(stream, stored_table(store_dir, name), f"{store_dir}/checkpoints/{name}")
-        out[name] = spark.read.schema(SCHEMAS[name]).parquet(stored_table(store_dir, name))
-    return out
+        queries.append(append_files(stream, stored_table(store_dir, name), f"{store_dir}/checkpoints/{name}",
+                                    wait=False))
+    for query in queries:
+        run_until_caught_up(query)
+    return {name: spark.read.schema(SCHEMAS[name]).parquet(stored_table(store_dir, name)) for name in landing}
 
 
 def refresh_report(spark: SparkSession, landing: Mapping[str, str], store_dir: str, out_dir: str,
