@@ -10,6 +10,7 @@ collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,17 +108,22 @@ def run_report(t: Tables, out_dir: str, selection: str | Iterable[int] = "all")
             missing = set(SCHEMAS[name].fieldNames()) - set(t[name].columns)
             if missing:
                 raise ValueError(f"{name} lacks columns {sorted(missing)}")
-    write_csv(extract_rows(t), f"{out_dir.rstrip('/')}/{EXTRACTS_NAME}", single_file=True)
+    outputs = [(extract_rows(t), f"{out_dir.rstrip('/')}/{EXTRACTS_NAME}")]
     for n in numbers:
         fn, _, scalar = A.ANALYSES[n]
         if not scalar:
-            write_csv(fn(t), answer_path(out_dir, n), single_file=True)
+            outputs.append((fn(t), answer_path(out_dir, n)))
     sheet = scalar_answers(t, numbers)
+    if sheet is not None:
+        outputs.append((sheet.withColumnRenamed("analysis_no", "Analysis No."), sheet_path(out_dir)))
+    # The outputs are independent Spark jobs; submitting them together lets the
+    # scheduler overlap their stages instead of idling between small jobs.
+    with ThreadPoolExecutor(max_workers=min(4, len(outputs))) as pool:
+        for done in [pool.submit(write_csv, df, path, True) for df, path in outputs]:
+            done.result()
     if sheet is None:
         return None
-    write_csv(sheet.withColumnRenamed("analysis_no", "Analysis No."), sheet_path(out_dir), single_file=True)
-    spark = sheet.sparkSession
-    return read_sheet(spark, out_dir)
+    return read_sheet(sheet.sparkSession, out_dir)
 
 
 def read_sheet(spark: SparkSession, out_dir: str) -> DataFrame:
