@@ -21,84 +21,112 @@ from crashlens.sources.tables import REPORT_TABLES, open_tables, read_table
 from crashlens.sources.workspace import job_dir
 
 
+def _runs(plan):
+    """Gives a job the docstring of the plan it runs."""
+    def mark(job):
+        job.__doc__ = plan.__doc__
+        return job
+    return mark
+
+
+@_runs(A.multi_fatality_crashes)
 def multi_fatality_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.multi_fatality_crashes(open_tables(spark, tables_dir))
 
 
+@_runs(A.motorcycle_units)
 def motorcycle_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.motorcycle_units(open_tables(spark, tables_dir))
 
 
+@_runs(A.fatal_no_airbag_makes)
 def fatal_no_airbag_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fatal_no_airbag_makes(open_tables(spark, tables_dir))
 
 
+@_runs(A.licensed_hit_and_run_units)
 def licensed_hit_and_run_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.licensed_hit_and_run_units(open_tables(spark, tables_dir))
 
 
+@_runs(A.top_non_female_state)
 def top_non_female_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_non_female_state(open_tables(spark, tables_dir))
 
 
+@_runs(A.casualty_ranked_makes)
 def casualty_ranked_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.casualty_ranked_makes(open_tables(spark, tables_dir))
 
 
+@_runs(A.top_ethnicity_by_body_style)
 def top_ethnicity_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_ethnicity_by_body_style(open_tables(spark, tables_dir))
 
 
+@_runs(A.alcohol_driver_zips)
 def alcohol_driver_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.alcohol_driver_zips(open_tables(spark, tables_dir))
 
 
+@_runs(A.insured_severe_damage_pairs)
 def insured_severe_damage_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.insured_severe_damage_pairs(open_tables(spark, tables_dir))
 
 
+@_runs(A.speeding_makes)
 def speeding_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.speeding_makes(open_tables(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- questions as worded, generalisations
 
+@_runs(Q.casualty_makes_ranked)
 def casualty_makes_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.casualty_makes_ranked(open_tables(spark, tables_dir))
 
 
+@_runs(Q.ethnicity_mix_by_body_style)
 def ethnicity_mix_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.ethnicity_mix_by_body_style(open_tables(spark, tables_dir))
 
 
+@_runs(Q.multi_fatality_crashes_by_gender)
 def multi_fatality_crashes_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.multi_fatality_crashes_by_gender(open_tables(spark, tables_dir))
 
 
+@_runs(Q.frequent_colors_and_plate_states)
 def frequent_colors_and_plate_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.frequent_colors_and_plate_states(open_tables(spark, tables_dir))
 
 
+@_runs(Q.alcohol_crash_zips)
 def alcohol_crash_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.alcohol_crash_zips(open_tables(spark, tables_dir))
 
 
+@_runs(Q.charged_motorcycle_units)
 def charged_motorcycle_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.charged_motorcycle_units(open_tables(spark, tables_dir))
 
 
+@_runs(Q.no_female_crash_states)
 def no_female_crash_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.no_female_crash_states(open_tables(spark, tables_dir))
 
 
+@_runs(Q.distinct_insured_severe_crashes)
 def distinct_insured_severe_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.distinct_insured_severe_crashes(open_tables(spark, tables_dir))
 
 
+@_runs(Q.charged_vehicle_speeding_makes)
 def charged_vehicle_speeding_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.charged_vehicle_speeding_makes(open_tables(spark, tables_dir))
 
 
+@_runs(Q.fatal_crash_vehicle_makes)
 def fatal_crash_vehicle_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.fatal_crash_vehicle_makes(open_tables(spark, tables_dir))
 
@@ -121,26 +149,32 @@ def quarantine_crash_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             f"{base}/current", f"{base}/quarantine")
 
 
+@_runs(C.fatalities_by_month)
 def fatalities_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.fatalities_by_month(open_tables(spark, tables_dir))
 
 
+@_runs(C.report_delay_by_month)
 def report_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.report_delay_by_month(open_tables(spark, tables_dir))
 
 
+@_runs(C.county_year_casualties)
 def county_year_casualties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.county_year_casualties(open_tables(spark, tables_dir))
 
 
+@_runs(C.alcohol_fatalities_by_month)
 def alcohol_fatalities_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.alcohol_fatalities_by_month(open_tables(spark, tables_dir))
 
 
+@_runs(C.crash_summary)
 def crash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.crash_summary(open_tables(spark, tables_dir))
 
 
+@_runs(C.licence_conditions_by_unit)
 def licence_conditions_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.licence_conditions_by_unit(open_tables(spark, tables_dir))
 
@@ -151,6 +185,7 @@ def person_vehicle_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.write_person_vehicle_facts(facts, f"{job_dir(spark, 'person_vehicle_facts')}/facts")
 
 
+@_runs(C.repeat_vehicles)
 def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.repeat_vehicles(open_tables(spark, tables_dir))
 
@@ -167,6 +202,7 @@ def units_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DQ.units_key_conflicts(open_tables(spark, tables_dir, as_stored=True))
 
 
+@_runs(DQ.orphan_persons)
 def orphan_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DQ.orphan_persons(open_tables(spark, tables_dir))
 
@@ -181,28 +217,34 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DQ.missing_value_profile(open_tables(spark, tables_dir, as_stored=True))
 
 
+@_runs(DQ.fill_missing_makes)
 def fill_missing_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DQ.fill_missing_makes(open_tables(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- estimates and the vehicle graph
 
+@_runs(E.approx_distinct_crashes_by_plate_state)
 def approx_distinct_crashes_by_plate_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_distinct_crashes_by_plate_state(open_tables(spark, tables_dir))
 
 
+@_runs(E.approx_distinct_vehicles_by_make)
 def approx_distinct_vehicles_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_distinct_vehicles_by_make(open_tables(spark, tables_dir))
 
 
+@_runs(E.approx_age_quartiles_by_severity)
 def approx_age_quartiles_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_age_quartiles_by_severity(open_tables(spark, tables_dir))
 
 
+@_runs(E.approx_top_alcohol_zips)
 def approx_top_alcohol_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_top_alcohol_zips(open_tables(spark, tables_dir))
 
 
+@_runs(E.vehicle_crash_components)
 def vehicle_crash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.vehicle_crash_components(open_tables(spark, tables_dir))
 
@@ -235,49 +277,60 @@ def write_answer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.write_answer_csv(answer, path, R.ANSWER_SCHEMAS[7])
 
 
+@_runs(R.clean_crash_report)
 def clean_crash_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.clean_crash_report(open_tables(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- models
 
+@_runs(M.fatality_risk_model)
 def fatality_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.fatality_risk_model(open_tables(spark, tables_dir))
 
 
+@_runs(M.unit_injury_count_model)
 def unit_injury_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.unit_injury_count_model(open_tables(spark, tables_dir))
 
 
+@_runs(M.zip_risk_clusters)
 def zip_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.zip_risk_clusters(open_tables(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- further crash questions
 
+@_runs(C.speeding_charges_by_county)
 def speeding_charges_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.speeding_charges_by_county(open_tables(spark, tables_dir))
 
 
+@_runs(C.light_weather_fatality_rates)
 def light_weather_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.light_weather_fatality_rates(open_tables(spark, tables_dir))
 
 
+@_runs(C.unit_death_count_agreement)
 def unit_death_count_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unit_death_count_agreement(open_tables(spark, tables_dir))
 
 
+@_runs(C.late_report_revisions)
 def late_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.late_report_revisions(open_tables(spark, tables_dir))
 
 
+@_runs(C.county_speed_limit_fatality_rates)
 def county_speed_limit_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.county_speed_limit_fatality_rates(open_tables(spark, tables_dir))
 
 
+@_runs(C.repeat_vehicle_hit_and_run_rate)
 def repeat_vehicle_hit_and_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.repeat_vehicle_hit_and_run_rate(open_tables(spark, tables_dir))
 
 
+@_runs(C.zip_alcohol_trend)
 def zip_alcohol_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.zip_alcohol_trend(open_tables(spark, tables_dir))
