@@ -186,6 +186,10 @@ def count_crash_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.speeding_make_counts(_t(spark, tables_dir))
 
 
+COUNT_CRASH_COMBINATIONS_SQL = A.SPEEDING_MAKES_SQL.replace(
+    "ORDER BY count DESC, u.VEH_MAKE_ID ASC NULLS LAST LIMIT 5", "")
+
+
 def keep_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units whose colour is among the ten most frequent real colour labels."""
     units = _t(spark, tables_dir)["units"]
@@ -258,6 +262,9 @@ def sort_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sort_desc(A.casualty_sums(_t(spark, tables_dir)), "TOTAL_INJRY_AND_DEATH_SUM", ["VEH_MAKE_ID"])
 
 
+SORT_DESC_SQL = SUM_BY_SQL + "ORDER BY TOTAL_INJRY_AND_DEATH_SUM DESC NULLS LAST, VEH_MAKE_ID ASC NULLS LAST\n"
+
+
 def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten makes with most unit rows, ties by make with NULL last."""
     counts = R.count_by(_t(spark, tables_dir)["units"], ["VEH_MAKE_ID"])

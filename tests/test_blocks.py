@@ -28,6 +28,5 @@ def test_scalar_summary_matches_each_analysis(spark, sf001):
     assert got == [(n, A.ANALYSES[n][0](t).first().value) for n in (1, 2, 4, 9)]
 
 
-def test_count_crash_combinations_matches_triples(spark, odd):
-    sql = A.SPEEDING_MAKES_SQL.replace("ORDER BY count DESC, u.VEH_MAKE_ID ASC NULLS LAST LIMIT 5", "")
-    assert_same(B.count_crash_combinations(spark, odd), sql, odd)
+def test_sort_desc_matches_sql_order(spark, sf001):
+    assert_same(B.sort_desc(spark, sf001), B.SORT_DESC_SQL, sf001, ordered=True)
