@@ -1,7 +1,7 @@
 """Command line: run the crash report over a folder of extracts.
 
-    spark-submit -m crashlens report --tables DIR --out DIR [--select 4,6,7] [--csv]
-    python -m crashlens report --tables DIR --out DIR
+    python -m crashlens report --tables DIR --out DIR [--select 4,6,7] [--csv]
+    spark-submit --py-files crashlens.zip crashlens/__main__.py report --tables DIR --out DIR
 
 ``--tables`` holds one ``<table>.parquet`` per table, or with ``--csv`` one
 headered CSV file or folder per table named ``<table>.csv``.  The selection is
