@@ -17,9 +17,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 AVAILABLE_NOW = {"availableNow": True}
 
 
+# Formats whose files carry column names, so a stream binds columns by name.
+NAMED_FORMATS = ("parquet", "orc", "json")
+
+
 def read_arrivals(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of files landing in ``landing_dir``, bound by column name."""
+    """A stream of the rows of files landing in ``landing_dir``, bound by column name.
+
+    Only self-describing formats are accepted: a CSV stream would bind columns
+    by position, so CSV extracts are loaded with :mod:`crashlens.sources.csv`
+    and landed as Parquet first.
+    """
+    if fmt not in NAMED_FORMATS:
+        raise ValueError(f"streams read {', '.join(NAMED_FORMATS)} files, not {fmt!r}")
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
