@@ -145,3 +145,16 @@ def test_incremental_refresh_equals_full_run(spark, sf0001, scratch_dir):
     for n in R.ANSWER_SCHEMAS:
         assert (normalized(R.read_table_answer(spark, out, n).collect())
                 == normalized(R.read_table_answer(spark, f"{scratch_dir}/full", n).collect()))
+
+
+def test_csv_extracts_land_for_the_refresh(spark, sf0001, scratch_dir):
+    t = open_tables(spark, sf0001)
+    landing = {n: f"{scratch_dir}/landing/{n}" for n in REPORT_TABLES}
+    for n in REPORT_TABLES:
+        cols = list(reversed(t[n].columns))  # the extract's columns come in another order
+        C.write_csv(t[n].select(*cols), f"{scratch_dir}/csv/{n}")
+        C.land_extract(spark, f"{scratch_dir}/csv/{n}", n, f"{landing[n]}/day1")
+    sheet = refresh_report(spark, {n: f"{p}/*" for n, p in landing.items()}, f"{scratch_dir}/store",
+                           f"{scratch_dir}/out")
+    full = R.run_report(t, f"{scratch_dir}/full", "all")
+    assert sorted(map(tuple, sheet.collect())) == sorted(map(tuple, full.collect()))
