@@ -70,3 +70,17 @@ def heavy_hitters(weighted: DataFrame, item: str, weight: str, capacity: int = 2
     rows = weighted.select(F.col(item).cast("string").alias(item), F.col(weight).cast("long").alias(weight))
     summaries = rows.mapInPandas(_misra_gries(capacity, item, weight), schema)
     return summaries.groupBy(item).agg(F.sum("count_est").cast("long").alias("count_est"))
+
+
+def reduce_summary(summary: DataFrame, item: str, capacity: int) -> DataFrame:
+    """Cuts a merged heavy-hitter summary (item, count_est) back to ``capacity``
+    counters: when it holds more, the ``capacity + 1``-th largest estimate is
+    subtracted from every counter and non-positive ones are dropped.  The mass
+    removed is at least ``capacity + 1`` times what any counter loses, so the
+    undercount bound ``W / (capacity + 1)`` still holds for the merged input."""
+    ranked = summary.orderBy(F.desc("count_est"), F.asc_nulls_last(item)).limit(capacity + 1)
+    n, cut = ranked.agg(F.count(F.lit(1)), F.min("count_est")).first()
+    if n <= capacity:
+        return summary
+    return (summary.withColumn("count_est", F.col("count_est") - F.lit(cut))
+            .where(F.col("count_est") > 0))

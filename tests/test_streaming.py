@@ -131,3 +131,25 @@ def test_continuous_trigger_returns_a_running_query(spark, small, scratch_dir):
     got = running.current_result(spark, f"{scratch_dir}/s", ["DRVR_LIC_STATE_ID"],
                                  A.non_female_state_counts(t).schema)
     assert normalized(got.collect()) == normalized(A.non_female_state_counts(t).collect())
+
+
+@pytest.mark.parametrize("capacity", [2000, 15])
+def test_streaming_heavy_hitters_keep_their_bound(spark, small, scratch_dir, capacity):
+    from crashlens.streaming.sketches import read_summary, running_top_alcohol_zips
+    d, t = small
+    exact = {r.DRVR_ZIP: r["count"] for r in A.alcohol_zip_counts(t).collect()}
+    n = sum(exact.values())
+    fifth = sorted(exact.values(), reverse=True)[4]
+    for _ in land(spark, t["primary_person"].collect(), "primary_person", f"{scratch_dir}/p"):
+        top = running_top_alcohol_zips(spark, f"{scratch_dir}/p/*", t, f"{scratch_dir}/s", capacity=capacity)
+    summary = read_summary(spark, f"{scratch_dir}/s/summary", "DRVR_ZIP").collect()
+    assert len(summary) <= capacity
+    for r in summary:
+        assert exact[r.DRVR_ZIP] - n / (capacity + 1) <= r.count_est <= exact[r.DRVR_ZIP]
+    # Every ZIP heavier than the error bound survives in the summary.
+    kept = {r.DRVR_ZIP for r in summary}
+    assert {z for z, c in exact.items() if c > n / (capacity + 1)} <= kept
+    got = top.collect()
+    assert len(got) == min(5, len(summary))
+    for r in got:
+        assert exact[r.DRVR_ZIP] >= fifth - 2 * n / (capacity + 1)
