@@ -33,3 +33,44 @@ def test_crash_combinations_equal_the_three_way_join(spark, a, b, units):
     want = Counter(m for ka, _ in a for kb, _ in b for ku, m in units
                    if ka is not None and ka == kb == ku)
     assert got == want
+
+
+TIMES = st.integers(0, 30)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(TIMES, st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=30),
+       bucket=st.sampled_from([1, 3, 7, 1000]))
+def test_prior_running_max_uses_strictly_earlier_rows(spark, rows, bucket):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from crashlens.operators.ordered import prior_running_max
+    base = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(base + dt.timedelta(seconds=t), v) for t, v in rows], "ts timestamp, v int")
+    out = prior_running_max(df, "ts", "v", bucket_micros=bucket * 1_000_000)
+    got = Counter((r.t, r.v, r.prior_max) for r in out.select(
+        (F.unix_seconds("ts") - F.unix_seconds(F.lit(base))).alias("t"), "v", "prior_max").collect())
+    want = Counter()
+    for t, v in rows:
+        earlier = [w for s, w in rows if s < t and w is not None]
+        want[(t, v, max(earlier) if earlier else None)] += 1
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 5), st.integers(1, 4), st.one_of(st.none(), st.text("xyz", max_size=2))),
+                     max_size=30))
+def test_latest_by_version_keeps_the_highest_version(spark, rows):
+    from crashlens.operators.versions import latest_by_version
+    # Rows sharing key and version are made identical, as the tables promise.
+    first = {}
+    for k, v, note in rows:
+        first.setdefault((k, v), note)
+    rows = [(k, v, first[(k, v)]) for k, v, _ in rows]
+    df = spark.createDataFrame(rows, "k long, v int, note string")
+    got = sorted(map(tuple, latest_by_version(df, ["k"], "v").collect()))
+    best = {}
+    for k, v, note in rows:
+        if k not in best or v > best[k][1]:
+            best[k] = (k, v, note)
+    assert got == sorted(best.values())
