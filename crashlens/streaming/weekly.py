@@ -78,7 +78,7 @@ def _step(state_dir: str, lateness_days: int):
 
 
 def weekly_first_reports(spark: SparkSession, landing_dir: str, state_dir: str, lateness_days: int = 14,
-                         max_files_per_trigger: int | None = 1, trigger: dict | None = None):
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Runs the weekly count over reports landed so far; returns (week, crashes) for
     every week with a kept report, closed weeks final and open weeks so far.  With
     a continuous ``trigger`` it returns the running query; :func:`read_weekly`

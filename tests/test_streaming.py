@@ -153,3 +153,17 @@ def test_streaming_heavy_hitters_keep_their_bound(spark, small, scratch_dir, cap
     assert len(got) == min(5, len(summary))
     for r in got:
         assert exact[r.DRVR_ZIP] >= fifth - 2 * n / (capacity + 1)
+
+
+def test_weekly_watermark_in_one_large_batch(spark, small, scratch_dir):
+    d, t = small
+    raw = duck_rows("SELECT CRASH_ID, VERSION_NBR, timezone('UTC', CRASH_TS), timezone('UTC', REPORTED_AT) "
+                    "FROM crash_reports", d)
+    reports = t["crash_reports"]
+    lo, hi = reports.agg(F.min(F.unix_micros("REPORTED_AT")), F.max(F.unix_micros("REPORTED_AT"))).first()
+    step = (hi - lo) // 4 + 1
+    span = F.floor((F.unix_micros("REPORTED_AT") - F.lit(lo)) / F.lit(step))
+    for i in range(4):  # everything lands before the stream starts
+        reports.where(span == i).write.parquet(f"{scratch_dir}/in/part{i}")
+    got = weekly.weekly_first_reports(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/state")
+    assert sorted((r.week, r.crashes) for r in got.collect()) == brute_weekly(raw)
