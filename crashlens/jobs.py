@@ -334,3 +334,8 @@ def repeat_vehicle_hit_and_run_rate(spark: SparkSession, tables_dir: str) -> Dat
 @_runs(C.zip_alcohol_trend)
 def zip_alcohol_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.zip_alcohol_trend(open_tables(spark, tables_dir))
+
+
+@_runs(C.night_alcohol_share_by_county)
+def night_alcohol_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.night_alcohol_share_by_county(open_tables(spark, tables_dir))

@@ -448,3 +448,33 @@ SELECT p.DRVR_ZIP, year(timezone('UTC', c.CRASH_TS))::INT AS year, count(*)::BIG
 FROM p LEFT JOIN current c ON p.CRASH_ID = c.CRASH_ID
 GROUP BY 1, 2
 """
+
+
+def night_alcohol_share_by_county(t: Tables) -> DataFrame:
+    """Per county of the current crash report: night-time crashes (light condition
+    starting with 'DARK', case-sensitive), those with an alcohol-involved unit, and
+    that share.  Crashes without a report or a light condition are left out."""
+    night = (current_conditions(t).where(F.col("LIGHT_COND_ID").startswith("DARK"))
+             .select("CRASH_ID", "CNTY_ID"))
+    alcohol = A.alcohol_units(t).select("CRASH_ID").distinct().withColumn("alcohol", F.lit(1))
+    return (night.join(alcohol, "CRASH_ID", "left")
+            .groupBy("CNTY_ID")
+            .agg(F.count(F.lit(1)).alias("night_crashes"), F.count("alcohol").alias("alcohol_crashes"))
+            .withColumn("alcohol_share", F.col("alcohol_crashes") / F.col("night_crashes")))
+
+
+NIGHT_ALCOHOL_SHARE_BY_COUNTY_SQL = """
+WITH cur AS (
+  SELECT DISTINCT r.CRASH_ID, r.CNTY_ID, r.LIGHT_COND_ID FROM crash_reports r
+  JOIN (SELECT CRASH_ID, max(VERSION_NBR) AS v FROM crash_reports GROUP BY 1) m
+    ON r.CRASH_ID = m.CRASH_ID AND r.VERSION_NBR = m.v),
+a AS (SELECT DISTINCT CRASH_ID FROM units
+      WHERE CONTRIB_FACTR_1_ID IN ('UNDER INFLUENCE - ALCOHOL', 'HAD BEEN DRINKING')
+         OR CONTRIB_FACTR_2_ID IN ('UNDER INFLUENCE - ALCOHOL', 'HAD BEEN DRINKING')
+         OR CONTRIB_FACTR_P1_ID IN ('UNDER INFLUENCE - ALCOHOL', 'HAD BEEN DRINKING'))
+SELECT cur.CNTY_ID, count(*)::BIGINT AS night_crashes, count(a.CRASH_ID)::BIGINT AS alcohol_crashes,
+       count(a.CRASH_ID) / count(*) AS alcohol_share
+FROM cur LEFT JOIN a ON cur.CRASH_ID = a.CRASH_ID
+WHERE starts_with(cur.LIGHT_COND_ID, 'DARK')
+GROUP BY 1
+"""

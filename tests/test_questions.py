@@ -41,6 +41,7 @@ CASES = [
     (jobs.county_speed_limit_fatality_rates, C.COUNTY_SPEED_LIMIT_FATALITY_RATES_SQL),
     (jobs.repeat_vehicle_hit_and_run_rate, C.REPEAT_VEHICLE_HIT_AND_RUN_RATE_SQL),
     (jobs.zip_alcohol_trend, C.ZIP_ALCOHOL_TREND_SQL),
+    (jobs.night_alcohol_share_by_county, C.NIGHT_ALCOHOL_SHARE_BY_COUNTY_SQL),
 ]
 
 
