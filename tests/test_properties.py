@@ -74,3 +74,20 @@ def test_latest_by_version_keeps_the_highest_version(spark, rows):
         if k not in best or v > best[k][1]:
             best[k] = (k, v, note)
     assert got == sorted(best.values())
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.text("abAB ", max_size=3)),
+                               st.one_of(st.none(), st.integers(0, 3))), max_size=20),
+       k=st.integers(1, 6), first=st.integers(1, 4))
+def test_rankings_break_ties_by_label_with_nulls_last(spark, rows, k, first):
+    from crashlens.operators.relational import rank_slice, top_k
+    df = spark.createDataFrame(rows, "label string, n long")
+
+    def order(r):
+        label, n = r
+        return (n is None, -(n or 0), label is None, (label or "").encode("utf-8"))
+    want = sorted(rows, key=order)
+    assert [tuple(r) for r in top_k(df, "n", ["label"], k).collect()] == want[:k]
+    assert [tuple(r) for r in rank_slice(df, "n", ["label"], first, first + 2).collect()] == \
+        want[first - 1:first + 2]
