@@ -132,3 +132,22 @@ def test_building_plans_starts_no_spark_job(spark, sf001):
         physical = p._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in physical and "NestedLoopJoin" not in physical
         assert "BatchEvalPython" not in physical
+
+
+@pytest.mark.parametrize("label,numeric", [
+    ("98", True), (" 97 ", True), ("-1", True), ("+1.5", True), ("1.", True), (".5", True), ("007", True),
+    ("TX", False), ("tx", False), ("Tx ", False), ("", False), ("1e3", False), ("1.2.3", False),
+    ("9 8", False), (".", False), ("NA", False), ("98A", False)])
+def test_numeric_codes(spark, label, numeric):
+    from crashlens.functions.predicates import is_not_numeric, is_real_label
+    row = spark.createDataFrame([(label,)], "v string").select(
+        is_not_numeric("v").alias("not_numeric"), is_real_label("v").alias("real")).first()
+    assert row.not_numeric is (not numeric)
+    assert row.real is (not numeric)
+
+
+def test_null_is_not_numeric_and_not_a_real_label(spark):
+    from crashlens.functions.predicates import is_not_numeric, is_real_label
+    row = spark.createDataFrame([(None,)], "v string").select(
+        is_not_numeric("v").alias("not_numeric"), is_real_label("v").alias("real")).first()
+    assert row.not_numeric is True and row.real is False
