@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.llm.tokens import encoder
-from crashlens.llm.words import text_blocks
+from crashlens.llm.words import binary_column, text_blocks
 from crashlens.sources.workspace import job_dir
 
 GROUPS = 48
@@ -62,12 +62,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 start = piece * capacity
                 length = np.minimum(capacity, (ends - begins)[row] - start)
-                edges = np.append(begins[row] + start, len(ids)).astype(np.int64) * 4
+                edges = np.append(begins[row] + start, len(ids))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(doc_ids[low:high][row], pa.int64(), mask=missing[low:high][row]),
                     pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                    pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
-                    .cast(pa.binary())], names=PIECES.names)
+                    binary_column(ids, edges)], names=PIECES.names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

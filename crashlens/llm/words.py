@@ -39,6 +39,13 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         low = high
 
 
+def binary_column(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value per pair of neighbouring edges, which count elements of ``values``."""
+    edges = np.ascontiguousarray(edges, np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, first word of each document) of the words between ASCII white space.
 
