@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import packing
+from crashlens.llm import packing, token_files
+from crashlens.llm.language import identify_languages, learn_languages
+from crashlens.llm.near_duplicates import near_duplicate_classes
+from crashlens.llm.url_rules import judge_urls
+from crashlens.sources.workspace import job_dir
+
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +27,37 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.stored_pieces(_table(spark, tables_dir, "documents"), tokenizer)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.assign_sequences(digests, ["doc_id", "piece", "start", "ids_crc32"])
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token files and returns each document's place and checksum as read back."""
+    path = job_dir(spark, "token_files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; ``held_out`` marks the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document id among its near duplicates."""
+    classes = near_duplicate_classes(_table(spark, tables_dir, "documents"), shingle=3, radius=3)
+    return classes.select("doc_id", hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def hex_digits(fingerprint: str) -> Column:
+    """A long as 16 lower-case hexadecimal digits."""
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
