@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import packing, token_files
+from crashlens.llm.decontamination import contaminated_passages
+from crashlens.llm.fingerprints import edit_digests, likeness, near_documents
 from crashlens.llm.language import identify_languages, learn_languages
+from crashlens.llm.line_dedup import without_repeated_lines
 from crashlens.llm.near_duplicates import near_duplicate_classes
+from crashlens.llm.passages import shared_passages
+from crashlens.llm.secrets import PATTERNS, secret_spans
 from crashlens.llm.url_rules import judge_urls
 from crashlens.sources.workspace import job_dir
 
@@ -45,6 +50,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each pattern, a checksum of their places, and all places."""
+    found = secret_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}") for kind, _, _ in PATTERNS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda s: s["kind_order"] < len(PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document id among its near duplicates."""
+    classes = near_duplicate_classes(_table(spark, tables_dir, "documents"), shingle=3, radius=3)
+    return classes.select("doc_id", hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents contain items of the benchmark."""
+    return contaminated_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each web page's address is allowed, and the rule that decides."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -52,10 +80,28 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
-def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's SimHash fingerprint and the smallest document id among its near duplicates."""
-    classes = near_duplicate_classes(_table(spark, tables_dir, "documents"), shingle=3, radius=3)
-    return classes.select("doc_id", hex_digits("fingerprint").alias("fingerprint"), "component_id")
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that occurred earlier."""
+    return without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of its edited text and of the next document.
+
+    Every hundredth document also gets the number of documents within three bits of it.
+    """
+    digests = edit_digests(_table(spark, tables_dir, "documents"))
+    near = near_documents(digests.where("doc_id % 100 = 0"), digests).withColumnRenamed("fingerprint", "_near")
+    digests = digests.join(near, (F.col("fingerprint") == F.col("_near")) & (F.col("doc_id") % 100 == 0), "left")
+    return digests.select("doc_id", "n_chars", "edited_sha256", hex_digits("fingerprint").alias("fingerprint"),
+                          hex_digits("edited_fingerprint").alias("edited_fingerprint"),
+                          likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                          likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"), "near_documents")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with an earlier one."""
+    return shared_passages(_table(spark, tables_dir, "documents"))
 
 
 def hex_digits(fingerprint: str) -> Column:
