@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
 from crashlens.llm.words import hash_spans, mixed, text_blocks, word_spans
-from crashlens.sources.workspace import job_dir
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -76,12 +76,10 @@ def edit_digests(docs: DataFrame) -> DataFrame:
     its last one, so it passes on its first and last text, and a second, small
     step completes the last ones.
     """
-    path = f"{job_dir(docs.sparkSession, 'fingerprints')}/digests"
     order = [F.col("doc_id").desc(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    (texts.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_neighbour_digests, _PASSED).write.parquet(path))
-    passed = docs.sparkSession.read.schema(_PASSED).parquet(path)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    passed = stored(ordered.mapInArrow(_neighbour_digests, _PASSED), "fingerprints")
     ends = passed.where("role IS NOT NULL")  # two rows per task
     first = F.first("text").over(Window.orderBy("part", "role").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     following = F.coalesce(F.lead("text").over(Window.orderBy("part", "role")), first)

@@ -80,8 +80,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.Array) -> pa.Array:
         return _identify(texts, shared.value)
 
-    found = docs.withColumn("_language", identify("text"))
-    return found.withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")
+    found = docs.select(F.struct("*").alias("row"), identify("text").alias("found"))
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    return found.select(*kept, F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:

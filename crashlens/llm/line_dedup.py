@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
 from crashlens.llm.words import hash_spans, text_blocks
-from crashlens.sources.workspace import job_dir
 
 _HASHED = "doc_id long, text_hash long, fingerprint long, run long, first int, last int"
 
@@ -33,14 +33,12 @@ def repeated_runs(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     Documents that share an id are ordered by the hash of their text; rows that
     agree in both are one document.
     """
-    path = f"{job_dir(docs.sparkSession, 'line_dedup')}/windows"
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    texts.mapInArrow(lambda batches: _windows(batches, min_chars), _HASHED).write.parquet(path)
-    windows = docs.sparkSession.read.schema(_HASHED).parquet(path)
+    windows = stored(texts.mapInArrow(lambda batches: _windows(batches, min_chars), _HASHED), "line_dedup")
     shared = windows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = windows.join(shared, "fingerprint").withColumn("place", F.struct("doc_id", "text_hash", "first"))
+    runs = windows.join(stored(shared, "line_dedup"), "fingerprint").withColumn("place", F.struct("doc_id", "text_hash", "first"))
     earliest = runs.groupBy("run").agg(F.min("place").alias("earliest"))
-    return runs.join(earliest, "run").where(F.col("place") > F.col("earliest")).select("doc_id", "text_hash", "first", "last")
+    return runs.join(stored(earliest, "line_dedup"), "run").where(F.col("place") > F.col("earliest")).select("doc_id", "text_hash", "first", "last")
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
@@ -49,16 +47,16 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     The first occurrence of a run stays.  A NULL text stays NULL.  An existing
     column ``removed_lines`` is replaced.
     """
-    deleted = repeated_runs(docs, min_chars).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_set(F.struct("first", "last")).alias("_runs"))  # at most two per line of the document
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(deleted, same, "left")
-    changed = F.col("_runs").isNotNull()
+    deleted = repeated_runs(docs, min_chars).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("first", "last")).alias("runs"))  # at most two per line of the document
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    joined = docs.select(F.struct("*").alias("row")).join(deleted, same, "left")
+    changed = F.col("runs").isNotNull()
     cut = F.arrow_udf(_cut, "struct<text:string,lines:int>")
-    joined = joined.withColumn("_cut", cut(F.when(changed, F.col("text")), "_runs.first", "_runs.last"))
-    columns = [F.when(changed, F.col("_cut.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-               for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce("_cut.lines", F.lit(0)).alias("removed_lines"))
+    joined = joined.withColumn("cut", cut(F.when(changed, F.col("row.text")), "runs.first", "runs.last"))
+    text = F.when(changed, F.col("cut.text")).otherwise(F.col("row.text")).alias("text")
+    kept = [text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
+    return joined.select(*kept, F.coalesce("cut.lines", F.lit(0)).alias("removed_lines"))
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
@@ -97,16 +95,14 @@ def _windows(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.R
 def _document_windows(data: np.ndarray, offsets: np.ndarray, min_chars: int) -> Iterator[set[tuple[int, int, int, int]]]:
     """For each document, (fingerprint, hash of the run, first line, last line) of its windows."""
     breaks = np.flatnonzero(data == 10)
-    starts = np.union1d(offsets[:-1], breaks + 1)
-    starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
-    # A line ends before its line break; the last line of a document has none.
-    ends = ends - ((data[ends - 1] == 10) if len(ends) else 0)
+    edges = np.searchsorted(breaks, offsets) + np.arange(len(offsets))  # first line of each document
+    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    ends = np.append(starts[1:], 0) - 1  # before the line break
+    ends[edges[1:] - 1] = offsets[1:]
     sizes = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     lengths = (sizes[ends] - sizes[starts]).tolist()
     hashes = hash_spans(data, starts, ends).tolist()
-    edges = np.searchsorted(starts, offsets).tolist()
-    for low, high in zip(edges, edges[1:]):
+    for low, high in zip(edges.tolist(), edges[1:].tolist()):
         found = set()
         for i in range(low, high):
             if lengths[i] >= min_chars:

@@ -24,9 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
 from crashlens.llm.words import text_blocks, word_spans
 from crashlens.operators.graph import connected_components
-from crashlens.sources.workspace import job_dir
+from crashlens.sources.workspace import cut_lineage
 
 FAN_OUT = 8
 NODE_LIMIT = 20_000  # fingerprints under one top node
@@ -92,18 +93,15 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 3) -
     ``component_id`` is the smallest id that links lead to, the document's own
     included, or NULL if none of them has an id.
     """
-    spark = docs.sparkSession
-    path = f"{job_dir(spark, 'near_duplicates')}/fingerprints"
-    docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
-                simhash(F.col("text"), shingle).alias("fingerprint")).write.parquet(path)
-    prints = spark.read.parquet(path)
+    prints = stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                                simhash(F.col("text"), shingle).alias("fingerprint")), "near_duplicates")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     classes = connected_components(linked_fingerprints(firsts.select("fingerprint"), radius))
     classes = classes.withColumnRenamed("node", "fingerprint")
     smallest = classes.join(firsts, "fingerprint").groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     ids = firsts.join(classes.join(smallest, "component"), "fingerprint", "left").select(
         "fingerprint", F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("smallest_id")).alias("component_id"))
-    return prints.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    return prints.join(stored(ids, "near_duplicates"), "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
@@ -113,9 +111,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3)
     """
     classes = near_duplicate_classes(docs, shingle, radius)
     kept = classes.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(
-        F.col("k.doc_id").alias("_kept_id"), F.col("k.text_hash").alias("_text_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_text_hash"))
-    return docs.join(kept, same).dropDuplicates(["_kept_id", "_text_hash"]).select(*docs.columns)
+        F.col("k.doc_id").alias("kept_id"), "k.text_hash")
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return docs.select(F.struct("*").alias("row")).join(kept, same).dropDuplicates(["kept_id", "text_hash"]).select("row.*")
 
 
 def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
@@ -132,7 +130,8 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             break
         rows = dealt.select("fingerprint", *root).join(crowded.withColumn("split", F.lit(True)), ["mask", "shared"], "left")
         below = F.create_map(*[x for m, b in crowded_below.items() for x in (F.lit(m), F.array(*map(F.lit, b)))])
-        dealt = rows.select("fingerprint", F.explode(F.when(F.col("split"), below[F.col("mask")]).otherwise(F.array("mask"))).alias("mask"))
+        masks_of = F.when(F.col("split"), below[F.col("mask")]).otherwise(F.array("mask"))
+        dealt = cut_lineage(rows.select("fingerprint", F.explode(masks_of).alias("mask")))
         masks = [m for b in crowded_below.values() for m in b]
     shared = F.col("fingerprint").bitwiseAND(F.col("mask"))
     keyed = dealt.withColumns({"shared": shared, "rank": _gray_rank(F.col("fingerprint"))})

@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.llm.storage import stored
 from crashlens.llm.tokens import encoder
 from crashlens.llm.words import binary_column, text_blocks
-from crashlens.sources.workspace import job_dir
 
-GROUPS = 48
+GROUPS = 96
 SMALL_SHARE = 3  # pieces up to capacity / SMALL_SHARE are small
 RANKED_ROWS = 100_000  # pieces of one length ranked in one task
 
@@ -73,9 +73,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
 
 def stored_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """``tokenized_pieces``, written once to the shared folder and read back."""
-    path = f"{job_dir(docs.sparkSession, 'packing')}/pieces"
-    tokenized_pieces(docs, tokenizer, capacity, end_id).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema(PIECES).parquet(path)
+    return stored(tokenized_pieces(docs, tokenizer, capacity, end_id), "packing", "zstd")
 
 
 def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = 4096) -> DataFrame:
@@ -104,15 +102,16 @@ def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = 4096)
                              "offset": offset[at] + nth % each[at] * lengths.to_numpy()})
 
     parts = 1 + int(counts.max()) // RANKED_ROWS
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("length", "_part").count().select(
-        "length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy(*order)) - 1)
+    keys_of = [F.col("row").getField(c) for c in order]
+    dealt = pieces.select(F.struct("*").alias("row"), "length", F.pmod(F.xxhash64(*order), F.lit(parts)).alias("part"))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("length", "part").count().select(
+        "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy(*keys_of)) - 1)
     if parts > 1:
-        ranked = ranked.join(sizes, ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
-    placed = ranked.withColumn("_place", place("length", F.col("_rank").cast("long")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+        ranked = ranked.join(sizes, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
+    placed = ranked.withColumn("place", place("length", F.col("rank").cast("long")))
+    return placed.select("row.*", "place.sequence_id", "place.offset")
 
 
 def plan_sequences(counts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import stored
+
 FILTER_BLOCKS = 1 << 20  # 64-bit blocks at most: the filter never exceeds a few megabytes
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -32,25 +34,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rule's host and path together, or NULL where none covers the URL; the verdict
     is then ``default``.  Of rules for the same place, the greatest verdict counts.
     """
-    host, path = url_parts(F.col("url"))
-    pages = pages.withColumns({"host": host, "path": path})
+    kept = [F.col("row").getField(c).alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     places = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     labels, lengths = places.agg(F.max(F.size(F.split("host", "[.]"))), F.collect_set(F.length("path"))).first()
+    host, path = url_parts(F.col("url"))
+    pages = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     if labels is None:
-        return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        return pages.select(*kept, "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     places = places.withColumn("place", F.concat("host", F.lit("\n"), "path"))
-    pages = pages.withColumn("_start", F.substring("path", 1, max(lengths)))
-    urls = pages.select("host", F.col("_start").alias("start")).distinct()
+    pages = pages.withColumn("start", F.substring("path", 1, max(lengths)))
     hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(F.split("host", "[.]")), F.lit(labels))),
                         lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
-    named = urls.withColumn("_host", F.explode(hosts)).withColumn("_length", F.explode(F.array(*map(F.lit, sorted(lengths)))))
-    named = named.where(F.length("start") >= F.col("_length")).select(
-        "host", "start", F.concat("_host", F.lit("\n"), F.expr("left(start, _length)")).alias("place"))
+    named = pages.select("host", "start").distinct().withColumn("of_host", F.explode(hosts))
+    named = named.withColumn("length", F.explode(F.array(*map(F.lit, sorted(lengths))))).where(F.length("start") >= F.col("length"))
+    named = named.select("host", "start", F.concat("of_host", F.lit("\n"), F.expr("left(start, length)")).alias("place"))
     hits = possible_hits(named, places).join(places.select("place", F.concat("host", "path").alias("rule"), "verdict"), "place")
-    deciding = hits.groupBy("host", "start").agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), F.length("place"), "place")).alias("_deciding"))
-    judged = pages.join(deciding.withColumnRenamed("start", "_start"), ["host", "_start"], "left")
-    columns = [c for c in pages.columns if c not in ("_start", "rule", "verdict")]
-    return judged.select(*columns, F.col("_deciding.rule").alias("rule"), F.coalesce("_deciding.verdict", F.lit(default)).alias("verdict"))
+    longest = F.struct(F.length("rule"), "place")
+    deciding = hits.groupBy("host", "start").agg(F.max_by(F.struct("rule", "verdict"), longest).alias("deciding"))
+    judged = pages.join(stored(deciding, "url_rules"), ["host", "start"], "left")
+    return judged.select(*kept, "host", "path", "deciding.rule", F.coalesce("deciding.verdict", F.lit(default)).alias("verdict"))
 
 
 def possible_hits(named: DataFrame, listed: DataFrame) -> DataFrame:
