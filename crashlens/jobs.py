@@ -133,18 +133,19 @@ def fatal_crash_vehicle_makes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- crash tables and rollups
 
-def latest_crash_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts all crash reports into a current crash table under the shared folder
-    and returns that table."""
-    current = f"{job_dir(spark, 'latest_crash_reports')}/current"
+def latest_crash_reports(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upserts all crash reports into the current crash table at ``store_dir/current`` and
+    returns that table.  Without ``store_dir`` the table is a new one in the shared folder."""
+    current = f"{store_dir or job_dir(spark, 'latest_crash_reports')}/current"
     curated.apply_crash_reports(read_table(spark, tables_dir, "crash_reports"), current)
     return curated.read_current_crashes(spark, current)
 
 
-def quarantine_crash_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validates all crash reports: failures go to a quarantine table, passing rows to
-    the current crash table; returns each row with its reason."""
-    base = job_dir(spark, "quarantine_crash_reports")
+def quarantine_crash_reports(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Validates all crash reports: failures go to the table ``store_dir/quarantine``, passing
+    rows into the current crash table ``store_dir/current``; returns each row with its reason.
+    Without ``store_dir`` both tables are new ones in the shared folder."""
+    base = store_dir or job_dir(spark, "quarantine_crash_reports")
     return curated.quarantine_crash_reports(read_table(spark, tables_dir, "crash_reports"),
                                             f"{base}/current", f"{base}/quarantine")
 
@@ -179,10 +180,12 @@ def licence_conditions_by_unit(spark: SparkSession, tables_dir: str) -> DataFram
     return C.licence_conditions_by_unit(open_tables(spark, tables_dir))
 
 
-def person_vehicle_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the person-vehicle pairs as a table under the shared folder and returns it."""
+def person_vehicle_facts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Writes the person-vehicle pairs as the table ``store_dir/facts``, replacing an earlier one,
+    and returns it.  Without ``store_dir`` the table is a new one in the shared folder."""
     facts = C.person_vehicle_facts(open_tables(spark, tables_dir))
-    return curated.write_person_vehicle_facts(facts, f"{job_dir(spark, 'person_vehicle_facts')}/facts")
+    base = store_dir or job_dir(spark, "person_vehicle_facts")
+    return curated.write_person_vehicle_facts(facts, f"{base}/facts")
 
 
 @_runs(C.repeat_vehicles)

@@ -45,20 +45,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(linked.unionByName(low.select(F.col("a").alias("x"), F.col("m").alias("y"))))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def _digest(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("x", "y"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node on an edge; ``component`` is the smallest node
     of its connected component.  Node ids must be integral."""
     current = cut_lineage(_normalise(edges.select(F.col(src).alias("x"), F.col(dst).alias("y"))))
-    for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current)))
+    while True:
+        before, current = current, cut_lineage(_small_star(_large_star(current)))
         # Converged when the edges form stars: every edge points at a node with no
         # smaller neighbour, and no node points at two such nodes.
         centres_with_parent = current.select(F.col("y").alias("x")).join(current.select("x"), "x", "left_semi")
         two_centres = current.groupBy("x").count().where(F.col("count") > 1).select("x")
         if centres_with_parent.unionByName(two_centres).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if _digest(before) == _digest(current):
+            raise RuntimeError("a round changed no edge, but the edges are not stars yet")
     roots = current.select(F.col("y").alias("node"), F.col("y").alias("component")).distinct()
     return current.select(F.col("x").alias("node"), F.col("y").alias("component")).unionByName(roots)

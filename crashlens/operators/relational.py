@@ -73,18 +73,15 @@ def count_crash_combinations(sides: Sequence[DataFrame], by_side: DataFrame, by:
                              on: str = "CRASH_ID", name: str = "count") -> DataFrame:
     """Counts the rows of a many-way join on ``on`` per the columns ``by`` of ``by_side``.
 
-    Every other side is counted per key (one row per key), the counts are
-    multiplied into one weight per key, and each row of ``by_side`` adds its
-    key's weight.  No combination of rows is built.
+    The first side is counted per key, which gives each key a weight.  Each row
+    of the next side picks up its key's weight, and their sum is the new weight;
+    finally each row of ``by_side`` adds its key's weight.  No combination of rows
+    is built.  Put the most selective side first: while its weights are few they
+    are broadcast, and rows of other keys are dropped before any shuffle.
     """
-    weights = None
-    for i, side in enumerate(sides):
-        counted = side.groupBy(on).agg(F.count(F.lit(1)).alias(f"_w{i}"))
-        weights = counted if weights is None else weights.join(counted, on, "inner")
-    product = F.lit(1).cast("long")
-    for i in range(len(sides)):
-        product = product * F.col(f"_w{i}")
-    weights = weights.select(on, product.alias("_w"))
+    weights = sides[0].groupBy(on).agg(F.count(F.lit(1)).alias("_w"))
+    for side in sides[1:]:
+        weights = side.select(on).join(weights, on, "inner").groupBy(on).agg(F.sum("_w").alias("_w"))
     return (by_side.select(on, *by).join(weights, on, "inner")
             .groupBy(*by).agg(F.sum("_w").cast("long").alias(name)))
 

@@ -18,15 +18,15 @@ from crashlens.sources.tables import UNIT_KEY
 Tables = Mapping[str, DataFrame]
 
 
-def approx_distinct_crashes_by_plate_state(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct crashes per plate state (NULL included); relative std. error ``rsd``."""
-    return approx_distinct_by(t["units"], ["VEH_LIC_STATE_ID"], "CRASH_ID", "crashes_est", rsd)
+def approx_distinct_crashes_by_plate_state(t: Tables) -> DataFrame:
+    """Estimated distinct crashes per plate state (NULL included), with a relative std. error under 1%."""
+    return approx_distinct_by(t["units"], ["VEH_LIC_STATE_ID"], "CRASH_ID", "crashes_est")
 
 
-def approx_distinct_vehicles_by_make(t: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_vehicles_by_make(t: Tables) -> DataFrame:
     """Estimated distinct VINs per make (NULL make included), for makes with a VIN."""
     units = t["units"].where(F.col("VIN").isNotNull())
-    return approx_distinct_by(units, ["VEH_MAKE_ID"], "VIN", "vins_est", rsd)
+    return approx_distinct_by(units, ["VEH_MAKE_ID"], "VIN", "vins_est")
 
 
 def approx_age_quartiles_by_severity(t: Tables, accuracy: int = 10_000) -> DataFrame:

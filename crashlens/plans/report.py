@@ -96,8 +96,8 @@ def run_report(t: Tables, out_dir: str, selection: str | Iterable[int] = "all")
 
     Table answers go to ``analysis_<n>``; the scalar answers of the selection
     go to ``single_value_answers`` with the header ``Analysis No.,description,value``.
-    No answer sheet is written when no scalar analysis is selected.  Every run
-    also writes ``extract_rows``, the row count of each of the six extracts.  Returns
+    No answer sheet is written when no scalar analysis is selected.  A run of all
+    analyses also writes ``extract_rows``, the row count of each of the six extracts.  Returns
     the answer sheet as read back (columns analysis_no, description, value),
     or None when none was written.
     """
@@ -108,7 +108,9 @@ def run_report(t: Tables, out_dir: str, selection: str | Iterable[int] = "all")
             missing = set(SCHEMAS[name].fieldNames()) - set(t[name].columns)
             if missing:
                 raise ValueError(f"{name} lacks columns {sorted(missing)}")
-    outputs = [(extract_rows(t), f"{out_dir.rstrip('/')}/{EXTRACTS_NAME}")]
+    outputs = []
+    if set(numbers) == set(A.ANALYSES):
+        outputs.append((extract_rows(t), f"{out_dir.rstrip('/')}/{EXTRACTS_NAME}"))
     for n in numbers:
         fn, _, scalar = A.ANALYSES[n]
         if not scalar:

@@ -2,21 +2,20 @@
 
 Jobs that keep tables, stream checkpoints or cut lineage write below the folder
 the cluster names in ``spark.checkpoint.dir``, which every executor can reach.
-A local session without that setting (a laptop or a test) gets a private
-scratch folder, set once as the session's checkpoint folder; a cluster session
+A local session without that setting (a laptop or a test) gets a folder below
+its SQL warehouse, set once as the session's checkpoint folder; a cluster session
 without it is an error, since a machine-local folder is not shared.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh scratch folder if unset."""
+    """The session's checkpoint folder, set to a new folder below the warehouse if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -25,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-        configured = tempfile.mkdtemp(prefix="crashlens-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir')}/_crashlens/{uuid.uuid4().hex}"
     sc.setCheckpointDir(configured)
     return str(sc.getCheckpointDir()).rstrip("/")
 

@@ -6,18 +6,22 @@ earlier, minus the allowed lateness; a report whose crash time is before the
 watermark is too late and is dropped.  Kept reports count once per crash in
 the week (Monday 00:00 UTC) of their crash time.
 
-Each micro-batch computes every row's watermark from the stored maximum of
+Each micro-batch computes every row's watermark from the stored maxima of
 earlier batches and the rows of the batch that arrived before it (a running
-maximum along arrival time, see :mod:`crashlens.operators.ordered`).  State is
+maximum along arrival time, see :mod:`crashlens.operators.ordered`).  Reports
+that share an arrival time may come in different batches, so the latest arrival
+time seen is stored too, with the maxima at it and before it.  State is
 the distinct crashes of weeks that can still receive rows.  Once a week ends
 at or before the watermark no later row can enter it, so its count is final:
 it is written out and its state dropped.  Each batch writes its outputs under
-its own id and finishes by writing its maximum, so a replayed batch rewrites
+its own id and finishes by writing its maxima, so a replayed batch rewrites
 the same folders.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +37,36 @@ OPEN_SCHEMA = T.StructType([T.StructField("week", T.TimestampType()), T.StructFi
 RESULT_SCHEMA = T.StructType([T.StructField("week", T.TimestampType()), T.StructField("crashes", T.LongType())])
 
 
+class Seen(NamedTuple):
+    """What earlier batches held, in microseconds: the latest arrival time, the latest
+    crash time among reports that arrived then, and among those that arrived before."""
+
+    arrival: int | None = None
+    at_arrival: int | None = None
+    before: int | None = None
+
+
+def _latest(*times: int | None) -> int | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+def _joined(old: Seen, new: Seen) -> Seen:
+    if old.arrival is None or new.arrival is None:
+        return new if old.arrival is None else old
+    last = max(old.arrival, new.arrival)
+    at_last = _latest(*(s.at_arrival for s in (old, new) if s.arrival == last))
+    earlier = _latest(old.before, new.before, *(s.at_arrival for s in (old, new) if s.arrival < last))
+    return Seen(last, at_last, earlier)
+
+
+def _seen(rows: DataFrame) -> Seen:
+    arrival, crash = F.unix_micros("REPORTED_AT"), F.unix_micros("CRASH_TS")
+    last = rows.agg(F.max(arrival)).first()[0]
+    if last is None:
+        return Seen()
+    return Seen(last, *rows.agg(F.max(F.when(arrival == last, crash)), F.max(F.when(arrival < last, crash))).first())
+
+
 def _committed(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(int(n.split("=")[1]) for n in fs.list_children(spark, f"{state_dir}/max")
                   if n.startswith("batch="))
@@ -41,11 +75,11 @@ def _committed(spark: SparkSession, state_dir: str) -> list[int]:
 def _previous(spark: SparkSession, state_dir: str, batch_id: int):
     done = [b for b in _committed(spark, state_dir) if b < batch_id]
     if not done:
-        return None, spark.createDataFrame([], OPEN_SCHEMA)
+        return Seen(), spark.createDataFrame([], OPEN_SCHEMA)
     last = done[-1]
     text = fs.read_text(spark, f"{state_dir}/max/batch={last}")
-    max_micros = None if text in (None, "", "none") else int(text)
-    return max_micros, spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={last}")
+    seen = Seen(*(None if part == "none" else int(part) for part in text.split()))
+    return seen, spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={last}")
 
 
 def _step(state_dir: str, lateness_days: int):
@@ -53,26 +87,27 @@ def _step(state_dir: str, lateness_days: int):
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max, prev_open = _previous(spark, state_dir, batch_id)
+        seen, prev_open = _previous(spark, state_dir, batch_id)
         rows = batch.select("CRASH_ID", "CRASH_TS", "REPORTED_AT")
         earlier = F.unix_micros(F.col("prior_max"))
-        if prev_max is not None:
-            earlier = F.greatest(earlier, F.lit(prev_max))
+        if seen.arrival is not None:
+            later = F.unix_micros("REPORTED_AT") > seen.arrival
+            stored = F.when(later, F.lit(_latest(seen.at_arrival, seen.before))).otherwise(F.lit(seen.before))
+            earlier = F.greatest(earlier, stored.cast("long"))
         watermark = earlier - F.lit(lateness)
         kept = (prior_running_max(rows, "REPORTED_AT", "CRASH_TS")
                 .where(watermark.isNull() | (F.unix_micros("CRASH_TS") >= watermark))
                 .select(utc_week_start("CRASH_TS").alias("week"), "CRASH_ID"))
-        batch_max = rows.agg(F.max(F.unix_micros("CRASH_TS"))).first()[0]
-        new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
+        seen = _joined(seen, _seen(rows))
         open_weeks = kept.unionByName(prev_open).distinct()
-        if new_max is None:
+        if seen.before is None:
             closing = F.lit(False)
         else:
-            closing = F.unix_micros("week") + F.lit(7 * _DAY_MICROS) <= F.lit(new_max - lateness)
+            closing = F.unix_micros("week") + F.lit(7 * _DAY_MICROS) <= F.lit(seen.before - lateness)
         (open_weeks.where(closing).groupBy("week").agg(F.count(F.lit(1)).alias("crashes"))
          .write.mode("overwrite").parquet(f"{state_dir}/closed/batch={batch_id}"))
         open_weeks.where(~closing).write.mode("overwrite").parquet(f"{state_dir}/open/batch={batch_id}")
-        fs.write_text(spark, f"{state_dir}/max/batch={batch_id}", "none" if new_max is None else str(new_max))
+        fs.write_text(spark, f"{state_dir}/max/batch={batch_id}", " ".join("none" if m is None else str(m) for m in seen))
 
     return step
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators.graph import connected_components
-from crashlens.operators.sketches import heavy_hitters
+from crashlens.operators.sketches import heavy_hitters, reduce_summary
 from crashlens.plans import estimates as E
 from crashlens.sources.tables import open_tables
 from tests.oracle import duck_rows
@@ -81,6 +81,13 @@ def test_heavy_hitters_error_bound(spark):
     assert max(est, key=est.get) == "hot"
 
 
+def test_equally_common_items_still_fill_the_summary(spark):
+    df = spark.range(40_000).selectExpr("format_string('%05d', id) AS item", "1L AS w").repartition(4)
+    summary = heavy_hitters(df, "item", "w", 2000)
+    assert summary.count() >= 2000 and summary.where("count_est NOT BETWEEN 0 AND 1").count() == 0
+    assert reduce_summary(summary, "item", 2000).count() == 2000
+
+
 def test_approx_top_alcohol_zips_bounds(spark, sf001):
     t = open_tables(spark, sf001)
     pairs = duck_rows("""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.plans import analyses as A
+from crashlens.plans import curated, quality
 from crashlens.plans import report as R
 from crashlens.sources import csv as C
 from crashlens.sources.tables import REPORT_TABLES, SCHEMAS, empty_tables, open_tables
@@ -103,7 +104,7 @@ def test_selected_report_leaves_other_outputs(spark, sf0001, scratch_dir):
     other = f"{scratch_dir}/tables_only"
     assert R.run_report(t, other, "3,5") is None
     assert not os.path.exists(R.sheet_path(other))
-    assert sorted(os.listdir(other)) == ["analysis_3", "analysis_5", R.EXTRACTS_NAME]
+    assert sorted(os.listdir(other)) == ["analysis_3", "analysis_5"]
 
 
 def test_bad_selection_touches_nothing(spark, sf0001, scratch_dir):
@@ -158,3 +159,40 @@ def test_csv_extracts_land_for_the_refresh(spark, sf0001, scratch_dir):
                            f"{scratch_dir}/out")
     full = R.run_report(t, f"{scratch_dir}/full", "all")
     assert sorted(map(tuple, sheet.collect())) == sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("record", ["1,NONE,more", "1", '1,"NO\nNE"'])
+def test_damaged_csv_records_fail_loudly(spark, scratch_dir, record):
+    with open(f"{scratch_dir}/d.csv", "w") as f:
+        f.write(f"CRASH_ID,DAMAGED_PROPERTY\n2,FENCE\n{record}\n3,SIGN\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        C.read_extract(spark, f"{scratch_dir}/d.csv", "damages").select("CRASH_ID").collect()
+
+
+def test_quoted_line_breaks_load_when_asked_for(spark, scratch_dir):
+    with open(f"{scratch_dir}/d.csv", "w") as f:
+        f.write('CRASH_ID,DAMAGED_PROPERTY\n1,"NO\nNE"\n')
+    assert [tuple(r) for r in C.read_extract(spark, f"{scratch_dir}/d.csv", "damages", multi_line=True).collect()] == [(1, "NO\nNE")]
+
+
+def test_types_can_be_inferred(spark, scratch_dir):
+    with open(f"{scratch_dir}/d.csv", "w") as f:
+        f.write('n,label,share\n1,"",0.5\n2,b,\n')
+    got = C.scan_csv(spark, f"{scratch_dir}/d.csv", inferSchema="true")
+    assert [kind for _, kind in got.dtypes] == ["int", "string", "double"]
+    assert [tuple(r) for r in got.collect()] == [(1, "", 0.5), (2, "b", None)]
+
+
+def test_stored_tables_take_a_second_run(spark, odd, scratch_dir):
+    reports = open_tables(spark, odd)["crash_reports"]
+    valid = quality.crash_report_problem(reports).isNull()
+    for _ in range(2):
+        latest = jobs.latest_crash_reports(spark, odd, f"{scratch_dir}/latest")
+        checked = jobs.quarantine_crash_reports(spark, odd, f"{scratch_dir}/checked")
+        facts = jobs.person_vehicle_facts(spark, odd, f"{scratch_dir}/facts")
+        assert latest.count() == reports.select("CRASH_ID").distinct().count()
+        assert checked.count() == reports.count()
+        current = curated.read_current_crashes(spark, f"{scratch_dir}/checked/current")
+        assert current.count() == reports.where(valid).select("CRASH_ID").distinct().count()
+        assert spark.read.parquet(f"{scratch_dir}/checked/quarantine").count() == reports.where(~valid).count()
+        assert spark.read.parquet(f"{scratch_dir}/facts/facts").count() == facts.count()

@@ -115,6 +115,23 @@ def test_weekly_watermark_matches_definition(spark, small, scratch_dir):
     assert sorted((r.week, r.crashes) for r in again.collect()) == want
 
 
+@pytest.mark.parametrize("cuts", [[4], [1, 4], [1, 2, 3, 4], [3, 4]])
+def test_reports_of_one_arrival_time_may_come_apart(spark, scratch_dir, cuts):
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # (crash day, arrival day): the second and third report arrive together.
+    times = [(50, 51), (200, 201), (45, 201), (60, 202)]
+    names = SCHEMAS["crash_reports"].fieldNames()
+    rows = []
+    for i, (crash, arrival) in enumerate(times):
+        known = {"CRASH_ID": i, "VERSION_NBR": 1, "CRASH_TS": day + dt.timedelta(days=crash), "REPORTED_AT": day + dt.timedelta(days=arrival)}
+        rows.append(tuple(known.get(n) for n in names))
+    for low, high in zip([0, *cuts], cuts):
+        spark.createDataFrame(rows[low:high], SCHEMAS["crash_reports"]).write.parquet(f"{scratch_dir}/in/part{low}")
+        got = weekly.weekly_first_reports(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/state")
+    # Only the last report is over 14 days older than one that arrived before it.
+    assert sum(r.crashes for r in got.collect()) == 3
+
+
 def test_continuous_trigger_returns_a_running_query(spark, small, scratch_dir):
     d, t = small
     rows = t["primary_person"].collect()
@@ -150,7 +167,7 @@ def test_streaming_heavy_hitters_keep_their_bound(spark, small, scratch_dir, cap
     kept = {r.DRVR_ZIP for r in summary}
     assert {z for z, c in exact.items() if c > n / (capacity + 1)} <= kept
     got = top.collect()
-    assert len(got) == min(5, len(summary))
+    assert len(got) == min(5, len(exact))
     for r in got:
         assert exact[r.DRVR_ZIP] >= fifth - 2 * n / (capacity + 1)
 
