@@ -14,6 +14,7 @@ from crashlens.plans import crashes as C
 from crashlens.plans import curated
 from crashlens.plans import estimates as E
 from crashlens.plans import models as M
+from crashlens.plans import patterns as P
 from crashlens.plans import quality as DQ
 from crashlens.plans import questions as Q
 from crashlens.plans import report as R
@@ -342,3 +343,52 @@ def zip_alcohol_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 @_runs(C.night_alcohol_share_by_county)
 def night_alcohol_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.night_alcohol_share_by_county(open_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- patterns across crashes
+
+@_runs(P.crash_hotspots)
+def crash_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.crash_hotspots(open_tables(spark, tables_dir))
+
+
+@_runs(P.secondary_crashes)
+def secondary_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.secondary_crashes(open_tables(spark, tables_dir))
+
+
+@_runs(P.factor_pair_fatality)
+def factor_pair_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.factor_pair_fatality(open_tables(spark, tables_dir))
+
+
+@_runs(P.crash_report_by_year)
+def crash_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.crash_report_by_year(open_tables(spark, tables_dir))
+
+
+@_runs(P.public_person_release)
+def public_person_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.public_person_release(open_tables(spark, tables_dir))
+
+
+@_runs(P.unit_person_count_outliers)
+def unit_person_count_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.unit_person_count_outliers(open_tables(spark, tables_dir), read_table(spark, tables_dir, "vehicle_registry"))
+
+
+def crash_report_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Writes the periods in which each report version was current as the table
+    ``store_dir/history``, replacing an earlier one, and returns it.  Read it as of a
+    moment with :func:`crashlens.plans.patterns.reports_as_of`.  Without ``store_dir``
+    the table is a new one in the shared folder."""
+    history = P.crash_report_history(open_tables(spark, tables_dir))
+    path = f"{store_dir or job_dir(spark, 'crash_report_history')}/history"
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def publish_tables_by_year(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stores the crash tables by crash year below ``store_dir``, replacing earlier output, and
+    returns the stored rows per table and year.  Without ``store_dir`` they go to the shared folder."""
+    return curated.publish_by_year(open_tables(spark, tables_dir), store_dir or job_dir(spark, "publish_tables_by_year"))

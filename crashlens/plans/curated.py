@@ -8,10 +8,14 @@ can simply be run again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.time import utc_year
 from crashlens.plans import quality
+from crashlens.plans.crashes import current_crash_facts
 from crashlens.sources.keyed import COMPACT_EVERY, apply_change, read_current
 from crashlens.sources.tables import SCHEMAS
 
@@ -59,3 +63,24 @@ def write_person_vehicle_facts(facts: DataFrame, table_dir: str) -> DataFrame:
     and returns the table as read back."""
     facts.write.mode("overwrite").parquet(table_dir)
     return facts.sparkSession.read.schema(facts.schema).parquet(table_dir)
+
+
+def publish_by_year(t: Mapping[str, DataFrame], store_dir: str) -> DataFrame:
+    """Writes each table to ``store_dir/<table>``, in one folder per ``crash_year``, so that a
+    report on one year reads only that year's files.
+
+    The year is that of the crash's current report, for all its rows and report
+    versions; rows without one are stored under NULL.  Returns (table_name, year,
+    rows) of the stored tables.
+    """
+    years = current_crash_facts(t).select("CRASH_ID", utc_year("CRASH_TS").alias("crash_year"))
+    stored = None
+    for name, table in t.items():
+        dated = table.join(years, "CRASH_ID", "left").select(*table.columns, "crash_year")
+        # Rebalancing gives a year few files, and several tasks if it is large.
+        dated.hint("rebalance", "crash_year").write.mode("overwrite").partitionBy("crash_year").parquet(f"{store_dir}/{name}")
+        written = table.sparkSession.read.schema(dated.schema).parquet(f"{store_dir}/{name}")
+        rows = written.groupBy(F.col("crash_year").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
+        rows = rows.select(F.lit(name).alias("table_name"), "year", "rows")
+        stored = rows if stored is None else stored.unionByName(rows)
+    return stored
