@@ -19,27 +19,21 @@ from crashlens.functions.predicates import is_present
 from crashlens.operators.relational import top_k
 from crashlens.operators.sketches import heavy_hitters, reduce_summary
 from crashlens.plans import analyses as A
-from crashlens.sources import fs
 from crashlens.sources.tables import SCHEMAS, UNIT_KEY, Tables
 from crashlens.streaming.files import for_each_batch, read_arrivals
-from crashlens.streaming.state import materialise
+from crashlens.streaming.state import advance_state, materialise, newest_state
 
 
 def _summary_schema(item: str) -> T.StructType:
     return T.StructType([T.StructField(item, T.StringType()), T.StructField("count_est", T.LongType())])
 
 
-def _done(spark: SparkSession, summary_dir: str) -> list[int]:
-    return sorted(int(n.split("=")[1]) for n in fs.list_children(spark, summary_dir)
-                  if n.startswith("batch=") and fs.exists(spark, f"{summary_dir}/{n}/_SUCCESS"))
-
-
 def read_summary(spark: SparkSession, summary_dir: str, item: str, before: int | None = None) -> DataFrame:
     """The newest stored summary (before batch ``before`` if given); empty if none."""
-    done = [b for b in _done(spark, summary_dir) if before is None or b < before]
-    if not done:
+    last = newest_state(spark, summary_dir, before)
+    if last is None:
         return spark.createDataFrame([], _summary_schema(item))
-    return spark.read.schema(_summary_schema(item)).parquet(f"{summary_dir}/batch={done[-1]}")
+    return spark.read.schema(_summary_schema(item)).parquet(f"{summary_dir}/batch={last}")
 
 
 def track_heavy_hitters(weighted: DataFrame, item: str, weight: str, state_dir: str, capacity: int = 2000,
@@ -62,18 +56,21 @@ def track_heavy_hitters(weighted: DataFrame, item: str, weight: str, state_dir:
         merged.write.mode("overwrite").parquet(staged)
         merged = spark.read.schema(_summary_schema(item)).parquet(staged)
         reduce_summary(merged, item, capacity).write.mode("overwrite").parquet(f"{summary_dir}/batch={batch_id}")
+        advance_state(spark, summary_dir, batch_id)
 
     query = for_each_batch(weighted, step, f"{state_dir}/checkpoint", trigger=trigger)
     return query or read_summary(weighted.sparkSession, summary_dir, item)
 
 
 def running_top_alcohol_zips(spark: SparkSession, persons_landing: str, t: Tables, state_dir: str,
-                             k: int = 5, capacity: int = 2000, trigger: dict | None = None):
+                             k: int = 5, capacity: int = 2000, trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None):
     """Heavy-hitter estimate of the top ``k`` alcohol ZIPs over arriving person rows
     (pairs with alcohol unit rows of the same unit; ``t`` holds units), with
     state bounded by ``capacity`` counters."""
     units = materialise(A.alcohol_units(t).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("weight")))
-    persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"]).where(is_present("DRVR_ZIP"))
+    persons = read_arrivals(spark, persons_landing, SCHEMAS["primary_person"],
+                            max_files_per_trigger=max_files_per_trigger).where(is_present("DRVR_ZIP"))
     weighted = persons.select(*UNIT_KEY, "DRVR_ZIP").join(units, list(UNIT_KEY)).select("DRVR_ZIP", "weight")
     result = track_heavy_hitters(weighted, "DRVR_ZIP", "weight", state_dir, capacity, trigger)
     if not isinstance(result, DataFrame):

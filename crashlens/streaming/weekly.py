@@ -13,9 +13,9 @@ that share an arrival time may come in different batches, so the latest arrival
 time seen is stored too, with the maxima at it and before it.  State is
 the distinct crashes of weeks that can still receive rows.  Once a week ends
 at or before the watermark no later row can enter it, so its count is final:
-it is written out and its state dropped.  Each batch writes its outputs under
-its own id and finishes by writing its maxima, so a replayed batch rewrites
-the same folders.
+it joins the closed weeks and its state is dropped.  Each batch writes its
+state under its own id and then names it as the newest, so a replayed batch
+rewrites the same folders and nobody lists older ones.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from crashlens.operators.ordered import prior_running_max
 from crashlens.sources import fs
 from crashlens.sources.tables import SCHEMAS
 from crashlens.streaming.files import for_each_batch, read_arrivals
+from crashlens.streaming.state import advance_state, newest_state
 
 _DAY_MICROS = 86_400_000_000
 OPEN_SCHEMA = T.StructType([T.StructField("week", T.TimestampType()), T.StructField("CRASH_ID", T.LongType())])
@@ -67,19 +68,14 @@ def _seen(rows: DataFrame) -> Seen:
     return Seen(last, *rows.agg(F.max(F.when(arrival == last, crash)), F.max(F.when(arrival < last, crash))).first())
 
 
-def _committed(spark: SparkSession, state_dir: str) -> list[int]:
-    return sorted(int(n.split("=")[1]) for n in fs.list_children(spark, f"{state_dir}/max")
-                  if n.startswith("batch="))
-
-
 def _previous(spark: SparkSession, state_dir: str, batch_id: int):
-    done = [b for b in _committed(spark, state_dir) if b < batch_id]
-    if not done:
-        return Seen(), spark.createDataFrame([], OPEN_SCHEMA)
-    last = done[-1]
+    last = newest_state(spark, state_dir, before=batch_id)
+    if last is None:
+        return Seen(), spark.createDataFrame([], OPEN_SCHEMA), spark.createDataFrame([], RESULT_SCHEMA)
     text = fs.read_text(spark, f"{state_dir}/max/batch={last}")
     seen = Seen(*(None if part == "none" else int(part) for part in text.split()))
-    return seen, spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={last}")
+    return (seen, spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={last}"),
+            spark.read.schema(RESULT_SCHEMA).parquet(f"{state_dir}/closed/batch={last}"))
 
 
 def _step(state_dir: str, lateness_days: int):
@@ -87,7 +83,7 @@ def _step(state_dir: str, lateness_days: int):
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen, prev_open = _previous(spark, state_dir, batch_id)
+        seen, prev_open, prev_closed = _previous(spark, state_dir, batch_id)
         rows = batch.select("CRASH_ID", "CRASH_TS", "REPORTED_AT")
         earlier = F.unix_micros(F.col("prior_max"))
         if seen.arrival is not None:
@@ -104,10 +100,11 @@ def _step(state_dir: str, lateness_days: int):
             closing = F.lit(False)
         else:
             closing = F.unix_micros("week") + F.lit(7 * _DAY_MICROS) <= F.lit(seen.before - lateness)
-        (open_weeks.where(closing).groupBy("week").agg(F.count(F.lit(1)).alias("crashes"))
-         .write.mode("overwrite").parquet(f"{state_dir}/closed/batch={batch_id}"))
+        (open_weeks.where(closing).groupBy("week").agg(F.count(F.lit(1)).alias("crashes")).unionByName(prev_closed)
+         .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/closed/batch={batch_id}"))
         open_weeks.where(~closing).write.mode("overwrite").parquet(f"{state_dir}/open/batch={batch_id}")
         fs.write_text(spark, f"{state_dir}/max/batch={batch_id}", " ".join("none" if m is None else str(m) for m in seen))
+        advance_state(spark, state_dir, batch_id)
 
     return step
 
@@ -126,10 +123,10 @@ def weekly_first_reports(spark: SparkSession, landing_dir: str, state_dir: str,
 
 
 def read_weekly(spark: SparkSession, state_dir: str) -> DataFrame:
-    done = _committed(spark, state_dir)
-    if not done:
+    last = newest_state(spark, state_dir)
+    if last is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    closed = spark.read.schema(RESULT_SCHEMA).parquet(*[f"{state_dir}/closed/batch={b}" for b in done])
-    still_open = (spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={done[-1]}")
+    closed = spark.read.schema(RESULT_SCHEMA).parquet(f"{state_dir}/closed/batch={last}")
+    still_open = (spark.read.schema(OPEN_SCHEMA).parquet(f"{state_dir}/open/batch={last}")
                   .groupBy("week").agg(F.count(F.lit(1)).alias("crashes")))
     return closed.unionByName(still_open)
