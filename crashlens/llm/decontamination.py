@@ -139,18 +139,25 @@ def _matches(data: np.ndarray, offsets: np.ndarray, index: ItemIndex):
     if not len(at):
         return
     hit = np.arange(len(at)) + np.repeat(first - (np.cumsum(counts) - counts), counts)
-    item, diagonal = index.items[hit], at - index.places[hit]
+    item, place = index.items[hit], index.places[hit]
+    diagonal = at - place
     sizes = np.array([len(t) for t in index.texts])
     edits = np.minimum((EDIT_RATE * sizes).astype(np.int64), np.maximum(sizes // Q - 1, 0))
     needed = sizes - Q + 1 - edits * Q
     # Bands are 2 (k + 1) diagonals wide and start every k + 1, so any k + 1 neighbours share one.
     step = edits[item] + 1
-    bands = np.concatenate([diagonal // step, diagonal // step - 1])
-    items = np.concatenate([item, item])
-    order = np.lexsort((bands, items))
-    bands, items = bands[order], items[order]
-    starts = np.flatnonzero(np.append(True, (bands[1:] != bands[:-1]) | (items[1:] != items[:-1])))
-    full = np.diff(np.append(starts, len(bands))) >= needed[items[starts]]
+    band = diagonal // step
+    low, width = int(band.min()) - 1, int(band.max() - band.min()) + 2
+    keys = item * width + band - low
+    keys = np.concatenate([keys, keys - 1])
+    order = np.argsort(keys)
+    keys, shared = keys[order], np.concatenate([place, place])[order]
+    items, bands = keys // width, keys % width + low
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    ends = np.append(starts[1:], len(bands))
+    full = np.flatnonzero(ends - starts >= needed[items[starts]])
+    # A q-gram of the item counts once, however often the band repeats it.
+    full = [i for i in full if len(np.unique(shared[starts[i]:ends[i]])) >= needed[items[starts[i]]]]
     edges = np.searchsorted(places, offsets)
     taken: dict[tuple[int, int], int] = {}  # where the last match of an item in a document ends
     for item, band in zip(items[starts[full]].tolist(), bands[starts[full]].tolist()):
