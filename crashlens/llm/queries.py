@@ -15,6 +15,7 @@ from crashlens.llm.line_dedup import without_repeated_lines
 from crashlens.llm.near_duplicates import near_duplicate_classes
 from crashlens.llm.passages import shared_passages
 from crashlens.llm.secrets import PATTERNS, secret_spans
+from crashlens.llm.storage import read_text_table
 from crashlens.llm.url_rules import judge_urls
 from crashlens.sources.workspace import job_dir
 
@@ -22,14 +23,10 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.stored_pieces(_table(spark, tables_dir, "documents"), tokenizer)
+    pieces = packing.stored_pieces(read_text_table(spark, tables_dir, "documents"), tokenizer)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.assign_sequences(digests, ["doc_id", "piece", "start", "ids_crc32"])
 
@@ -38,13 +35,13 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token files and returns each document's place and checksum as read back."""
     path = job_dir(spark, "token_files")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer)
+    token_files.write_token_files(read_text_table(spark, tables_dir, "documents"), path, tokenizer)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; ``held_out`` marks the rest."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = learn_languages(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -52,7 +49,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: how many of each pattern, a checksum of their places, and all places."""
-    found = secret_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = secret_spans(read_text_table(spark, tables_dir, "documents").select("doc_id", "text"))
     counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}") for kind, _, _ in PATTERNS]
 
     def listed(spans: Column) -> Column:
@@ -64,25 +61,25 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id among its near duplicates."""
-    classes = near_duplicate_classes(_table(spark, tables_dir, "documents"), shingle=3, radius=3)
+    classes = near_duplicate_classes(read_text_table(spark, tables_dir, "documents"), shingle=3, radius=3)
     return classes.select("doc_id", hex_digits("fingerprint").alias("fingerprint"), "component_id")
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents contain items of the benchmark."""
-    return contaminated_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return contaminated_passages(read_text_table(spark, tables_dir, "documents"), read_text_table(spark, tables_dir, "benchmark"))
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each web page's address is allowed, and the rule that decides."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    pages = read_text_table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that occurred earlier."""
-    return without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return without_repeated_lines(read_text_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +87,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every hundredth document also gets the number of documents within three bits of it.
     """
-    digests = edit_digests(_table(spark, tables_dir, "documents"))
+    digests = edit_digests(read_text_table(spark, tables_dir, "documents"))
     near = near_documents(digests.where("doc_id % 100 = 0"), digests).withColumnRenamed("fingerprint", "_near")
     digests = digests.join(near, (F.col("fingerprint") == F.col("_near")) & (F.col("doc_id") % 100 == 0), "left")
     return digests.select("doc_id", "n_chars", "edited_sha256", hex_digits("fingerprint").alias("fingerprint"),
@@ -101,7 +98,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share with an earlier one."""
-    return shared_passages(_table(spark, tables_dir, "documents"))
+    return shared_passages(read_text_table(spark, tables_dir, "documents"))
 
 
 def hex_digits(fingerprint: str) -> Column:

@@ -25,7 +25,7 @@ PATTERNS = [
 CANDIDATE = "([A-Za-z0-9+/_=-]{20,})"
 #: Candidates that match one of these as a whole are harmless: words and numbers joined by punctuation, and
 #: identifiers of the form 8-4-4-4-12.
-ALLOWED = ["[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*",
+ALLOWED = ["(?!.*([A-Za-z][0-9]|[0-9][A-Za-z])).*",
            "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"]
 #: Character class, its pattern and the least entropy of a window, in bits a character; the first class that fits counts.
 CLASSES = [("hexadecimal", "[0-9a-fA-F]+", 3.0), ("any", ".+", 3.7)]
@@ -34,7 +34,6 @@ WINDOW = 20
 _CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
-
 def secret_spans(docs: DataFrame, allowed: list[str] = ALLOWED) -> DataFrame:
     """``docs`` with ``spans``: structs of ``start``, ``kind_order``, ``end`` and ``kind``, in that order.
 

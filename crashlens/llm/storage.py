@@ -1,12 +1,27 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Reading text tables, and keeping intermediate ones in the cluster's shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.sources.workspace import job_dir
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Sets the session to hand rows to Python a thousand at a time.
+
+    Spark's default of ten thousand suits numbers.  Ten thousand documents take
+    tens of megabytes, several times over, in every task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of texts, ready for the operations of this package."""
+    use_small_batches(spark)
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes a table once and reads it back, so that later steps neither repeat the work nor depend on an executor.
 

@@ -27,6 +27,8 @@ from crashlens.llm.tokens import encoder
 from crashlens.llm.words import binary_column, text_blocks
 
 BLOCK_IDS = 1 << 20
+TEXT_BYTES = 1 << 21
+KNOWN_WORDS = 600_000  # both passes over the texts meet the same words
 
 FILE_COLUMNS = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("part", T.IntegerType()), T.StructField("part_start", T.LongType()),
@@ -135,8 +137,8 @@ def _bytes(column: pa.Array, low: int, high: int) -> np.ndarray:
 
 def _encoded(batch: pa.RecordBatch, tokenizer: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, last row, ids, first id of each document) of blocks of a batch, end ids included."""
-    for low, high, data, offsets in text_blocks(batch.column(1)):
-        ids, begins = encoder(tokenizer).encode(data, offsets)
+    for low, high, data, offsets in text_blocks(batch.column(1), TEXT_BYTES):
+        ids, begins = encoder(tokenizer, KNOWN_WORDS).encode(data, offsets)
         yield low, high, np.insert(ids, begins[1:], end_id), begins + np.arange(len(begins))
 
 

@@ -2,12 +2,13 @@
 
 A byte-pair tokenizer never merges across the gap before a word, so the ids of
 a text are the ids of its words, one after the other.  Each Python worker keeps
-the ids of the words it has met and hands only new words to the tokenizer.
+the ids of words it has met and hands only new words to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,6 @@ from tokenizers import Tokenizer
 
 from crashlens.llm.words import hash_spans
 
-KNOWN_WORDS = 1_000_000
-
 _GAP, _LETTER, _PUNCTUATION, _VISIBLE = 1, 2, 3, 4
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[33:127] = _VISIBLE
@@ -26,16 +25,26 @@ _KINDS[[ord(c) for c in ",.;:!?"]] = _PUNCTUATION
 
 
 class WordEncoder:
-    """Encodes documents word by word and remembers up to ``KNOWN_WORDS`` words."""
+    """Encodes documents word by word and remembers words it has met, at some 300 bytes each.
+
+    After ``known_words`` words it starts a new collection and keeps one older
+    one, from which words that occur again are taken over.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int):
+        self.known_words = known_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[int, int] = {}
+        self._start_collection()
+
+    def _start_collection(self) -> None:
+        if self._known:
+            self._older = self._known, self._ids, self._begins
+        else:
+            self._older = {}, np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self._known = {}
         self._ids = np.zeros(1 << 16, np.int32)
         self._begins = np.zeros(1 << 14, np.int64)  # of a word's ids; the next entry is their end
 
@@ -44,15 +53,22 @@ class WordEncoder:
 
         The second array has one more entry than there are documents.
         """
-        if len(self._known) > KNOWN_WORDS:
-            self._forget()
+        if len(self._known) > self.known_words:
+            self._start_collection()
         starts = _word_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
         codes, words = pd.factorize(hash_spans(data, starts, ends))
         first = np.empty(len(words), np.int64)
         first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
         places = [self._known.get(w, -1) for w in words.tolist()]
-        new = [i for i, p in enumerate(places) if p < 0]
+        older, older_ids, older_begins = self._older
+        new = []
+        for i in [i for i, place in enumerate(places) if place < 0]:
+            place = older.get(int(words[i]))
+            if place is None:
+                new.append(i)
+            else:
+                places[i] = self._learn(int(words[i]), older_ids[older_begins[place]:older_begins[place + 1]])
         if new:
             texts = [data[starts[j]:ends[j]].tobytes().decode("utf-8", "replace") for j in first[new]]
             for i, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
@@ -64,7 +80,7 @@ class WordEncoder:
         ids = self._ids[np.repeat(begins - upto[:-1], counts) + np.arange(upto[-1])]
         return ids, upto[np.searchsorted(starts, offsets)]
 
-    def _learn(self, word: int, ids: list[int]) -> int:
+    def _learn(self, word: int, ids: Sequence[int]) -> int:
         place = len(self._known)
         begin = self._begins[place]
         end = begin + len(ids)
@@ -100,8 +116,8 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 _encoders: dict[str, WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, known_words: int = 250_000) -> WordEncoder:
     """The encoder of this Python process for a tokenizer file."""
     if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
+        _encoders[path] = WordEncoder(path, known_words)
     return _encoders[path]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = np.zeros(256, bool)
@@ -37,6 +37,9 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1)
         yield low, high, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         low = high
+    # Spark keeps Python workers for later tasks; give back what this batch needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def binary_column(values: np.ndarray, edges: np.ndarray) -> pa.Array:
