@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -60,19 +61,20 @@ class WordEncoder:
         codes, words = pd.factorize(hash_spans(data, starts, ends))
         first = np.empty(len(words), np.int64)
         first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-        places = [self._known.get(w, -1) for w in words.tolist()]
-        older, older_ids, older_begins = self._older
-        new = []
-        for i in [i for i, place in enumerate(places) if place < 0]:
-            place = older.get(int(words[i]))
-            if place is None:
-                new.append(i)
-            else:
-                places[i] = self._learn(int(words[i]), older_ids[older_begins[place]:older_begins[place + 1]])
-        if new:
-            texts = [data[starts[j]:ends[j]].tobytes().decode("utf-8", "replace") for j in first[new]]
-            for i, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                places[i] = self._learn(int(words[i]), encoding.ids)
+        words = words.tolist()
+        places = [self._known.get(word, -1) for word in words]
+        missing = [i for i, place in enumerate(places) if place < 0]
+        if missing:
+            older, older_ids, older_begins = self._older
+            again = [i for i in missing if words[i] in older]
+            new = [i for i in missing if words[i] not in older]
+            text = data.tobytes()
+            pieces = [text[i:j].decode("utf-8", "replace") for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            found += [older_ids[older_begins[older[words[i]]]:older_begins[older[words[i]] + 1]] for i in again]
+            for place, i in enumerate(new + again, len(self._known)):
+                places[i] = place
+            self._learn([words[i] for i in new + again], found)
         place = np.array(places, np.int64)[codes]
         begins = self._begins[place]
         counts = self._begins[place + 1] - begins
@@ -80,18 +82,16 @@ class WordEncoder:
         ids = self._ids[np.repeat(begins - upto[:-1], counts) + np.arange(upto[-1])]
         return ids, upto[np.searchsorted(starts, offsets)]
 
-    def _learn(self, word: int, ids: Sequence[int]) -> int:
-        place = len(self._known)
-        begin = self._begins[place]
-        end = begin + len(ids)
-        if place + 2 > len(self._begins):
+    def _learn(self, words: list[int], ids: list[Sequence[int]]) -> None:
+        place, last = len(self._known), len(self._known) + len(words)
+        ends = self._begins[place] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        while last >= len(self._begins):
             self._begins = np.concatenate([self._begins, np.zeros_like(self._begins)])
-        while end > len(self._ids):
+        while ends[-1] > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[begin:end] = ids
-        self._begins[place + 1] = end
-        self._known[word] = place
-        return place
+        self._ids[self._begins[place]:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.int32)
+        self._begins[place + 1:last + 1] = ends
+        self._known.update(zip(words, range(place, last)))
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
