@@ -32,6 +32,7 @@ from crashlens.sources.workspace import cut_lineage
 FAN_OUT = 8
 NODE_LIMIT = 20_000  # fingerprints under one top node
 PAIRS_AT_ONCE = 1 << 21
+TEXT_BYTES = 1 << 19  # of text fingerprinted at a time
 _ALL_BITS = (1 << 64) - 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -48,7 +49,7 @@ def simhash(text: Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        found = [_simhashes(data, offsets, shingle) for _, _, data, offsets in text_blocks(texts)]
+        found = [_simhashes(data, offsets, shingle) for _, _, data, offsets in text_blocks(texts, TEXT_BYTES)]
         return pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
 
     return fingerprint(text)

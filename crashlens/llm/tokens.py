@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 from crashlens.llm.words import hash_spans
 
+PIECES_AT_ONCE = 4096
+
 _GAP, _LETTER, _PUNCTUATION, _VISIBLE = 1, 2, 3, 4
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[33:127] = _VISIBLE
@@ -70,7 +72,10 @@ class WordEncoder:
             new = [i for i in missing if words[i] not in older]
             text = data.tobytes()
             pieces = [text[i:j].decode("utf-8", "replace") for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            found: list[Sequence[int]] = []
+            for low in range(0, len(pieces), PIECES_AT_ONCE):  # the tokenizer's results are far larger than their ids
+                encodings = self._tokenizer.encode_batch_fast(pieces[low:low + PIECES_AT_ONCE], add_special_tokens=False)
+                found += [encoding.ids for encoding in encodings]
             found += [older_ids[older_begins[older[words[i]]]:older_begins[older[words[i]] + 1]] for i in again]
             for place, i in enumerate(new + again, len(self._known)):
                 places[i] = place
