@@ -94,11 +94,9 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 3) -
     ``component_id`` is the smallest id that links lead to, the document's own
     included, or NULL if none of them has an id.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
-                                simhash(F.col("text"), shingle).alias("fingerprint")), "near_duplicates")
+    prints = _stored_fingerprints(docs, shingle)
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    classes = connected_components(linked_fingerprints(firsts.select("fingerprint"), radius))
-    classes = classes.withColumnRenamed("node", "fingerprint")
+    classes = _classes(firsts, radius)
     smallest = classes.join(firsts, "fingerprint").groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     ids = firsts.join(classes.join(smallest, "component"), "fingerprint", "left").select(
         "fingerprint", F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("smallest_id")).alias("component_id"))
@@ -108,15 +106,30 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, radius: int = 3) -
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    A row that appears several times stays once.
+    Only the texts decide what is a group, so different texts stay if they have
+    no id or the same one.  A document without an id stays if no other of its
+    group has one.  A row that appears several times stays once.
     """
-    classes = near_duplicate_classes(docs, shingle, radius)
-    kept = classes.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(
-        F.col("k.doc_id").alias("kept_id"), "k.text_hash")
+    prints = _stored_fingerprints(docs, shingle)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    firsts = prints.groupBy("fingerprint").agg(first)
+    group = F.coalesce("component", "fingerprint")
+    kept = firsts.join(_classes(firsts, radius), "fingerprint", "left").groupBy(group).agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), "first.text_hash")
     same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     return docs.select(F.struct("*").alias("row")).join(kept, same).dropDuplicates(["kept_id", "text_hash"]).select("row.*")
 
 
+def _stored_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    return stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                              simhash(F.col("text"), shingle).alias("fingerprint")), "near_duplicates")
+
+
+def _classes(distinct: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, component) of the fingerprints that have others within ``radius`` bits."""
+    return connected_components(linked_fingerprints(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+
+
 def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links (src, dst) that connect distinct fingerprints exactly as all pairs within ``radius`` bits would."""
     masks = _blocks(_ALL_BITS, radius + 1)
