@@ -21,9 +21,15 @@ from crashlens.sources.workspace import job_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose text has no language: NULL, empty, or without a letter."""
+    """Drops documents whose text has no language: NULL, empty, or without a letter.
+
+    Without labelled documents no language can be told, but the same texts are dropped.
+    """
     use_small_batches(spark)
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
