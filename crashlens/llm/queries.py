@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import packing, token_files
+from crashlens.llm.clustering import cluster_vectors
 from crashlens.llm.decontamination import contaminated_passages
 from crashlens.llm.fingerprints import edit_digests, likeness, near_documents
 from crashlens.llm.language import identify_languages, learn_languages
@@ -15,8 +17,9 @@ from crashlens.llm.line_dedup import without_repeated_lines
 from crashlens.llm.near_duplicates import near_duplicate_classes
 from crashlens.llm.passages import shared_passages
 from crashlens.llm.secrets import PATTERNS, secret_spans
-from crashlens.llm.storage import read_text_table
+from crashlens.llm.storage import read_text_table, stored
 from crashlens.llm.url_rules import judge_urls
+from crashlens.llm.vector_codes import compress_vectors
 from crashlens.sources.workspace import job_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -101,6 +104,29 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_passages(read_text_table(spark, tables_dir, "documents"))
 
 
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's 16-digit code, how far it is from the vector, and that error summed over the vector's label."""
+    found = compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    codes = stored(found.codes, "vector_codes")
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with the inertia and a checksum of the centroid of its cluster."""
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), clusters=8, rounds=10, first=drawn, dimension=64)
+    members = stored(found.members, "clustered_vectors")
+    inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())  # a row per cluster
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    clusters = spark.createDataFrame([(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in enumerate(digests)],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def hex_digits(fingerprint: str) -> Column:
     """A long as 16 lower-case hexadecimal digits."""
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
