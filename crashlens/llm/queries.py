@@ -18,6 +18,7 @@ from crashlens.llm.near_duplicates import near_duplicate_classes
 from crashlens.llm.passages import shared_passages
 from crashlens.llm.secrets import PATTERNS, secret_spans
 from crashlens.llm.storage import read_text_table, stored
+from crashlens.llm.text_quality import judge_quality
 from crashlens.llm.url_rules import judge_urls
 from crashlens.llm.vector_codes import compress_vectors
 from crashlens.sources.workspace import job_dir
@@ -104,6 +105,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_passages(read_text_table(spark, tables_dir, "documents"))
 
 
+def judged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are fit for training, by plain rules and by their perplexity, with the counts behind it."""
+    return judge_quality(read_text_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
 def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's 16-digit code, how far it is from the vector, and that error summed over the vector's label."""
     found = compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))

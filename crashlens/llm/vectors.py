@@ -12,7 +12,8 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+PIECE = 1 << 14
 
 
 def integer_vectors(column: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,17 +56,29 @@ def sums_by_group(vectors: np.ndarray, groups: np.ndarray, count: int) -> np.nda
 def added_up(df: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum over all batches of ``part(batch)``, an array of whole numbers of this shape.
 
-    Each task hands on one array, so what is shuffled doesn't grow with the rows.
+    Each task hands on one array, so what is shuffled doesn't grow with the rows.  It goes in
+    pieces, which are added up in several tasks.
     """
+    size = int(np.prod(shape))
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.int64)
         for batch in batches:
             total += part(batch)
-        places = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total.ravel()[places])], names=["place", "total"])
-
-    rows = df.mapInArrow(add, "place long, total long").groupBy("place").agg(F.sum("total").alias("total")).collect()
-    out = np.zeros(shape, np.int64)
-    for place, total in rows:
-        out.ravel()[place] = total
-    return out
+        filled = [i for i in range(0, size, PIECE) if total.ravel()[i:i + PIECE].any()]
+        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([total.ravel()[i:i + PIECE].tobytes() for i in filled], pa.binary())],
+                                         names=["place", "piece"])
+
+    def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                totals[place] = totals.get(place, 0) + np.frombuffer(piece, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+                                         names=["place", "piece"])
+
+    found = df.mapInArrow(add, "place long, piece binary").repartition("place").mapInArrow(add_pieces, "place long, piece binary").collect()
+    out = np.zeros(size, np.int64)
+    for place, piece in found:
+        out[place:place + PIECE] = np.frombuffer(piece, np.int64)
+    return out.reshape(shape)
