@@ -28,19 +28,21 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
 from crashlens.llm.vectors import added_up
-from crashlens.llm.words import binary_column, hash_spans, mixed, text_blocks, word_spans
+from crashlens.llm.words import hash_spans, mixed, text_blocks, word_spans
 
 SLOT_BITS = 18
-DOC_BITS = 27  # an entry holds a pair's two slots, the document's half, and its place in the block
-RANGE_PAIRS = 1 << 21
+DOC_BITS = 64 - 2 * SLOT_BITS  # an entry holds a pair's hash and its document's place in the batch
+RANGE_BYTES = 1 << 25  # of text for each range of pairs
 FREQUENT_PAIRS = 1 << 20
 LEAST_RANGE = 0.1  # of the middle half of a language's perplexities, in nats
 NATS = 1 << 16  # logarithms are added up as whole numbers, so sums don't depend on their order
 
 _FACTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_BLOCKS = f"block long, facts array<struct<doc_id:long,lang:string,{','.join(f'{f}:long' for f in _FACTS)}>>, pairs binary, uses binary"
-_RANGES = "part int, block long, pairs binary, uses binary"
-_SUMS = "block long, docs binary, sums binary"
+_DOCUMENT = f"doc_id long, lang string, {', '.join(f'{f} long' for f in _FACTS)}"
+_RANGES = "part int, pairs binary, uses binary"
+_REQUESTS = f"{_RANGES}, block long, docs binary, facts array<struct<{_DOCUMENT.replace(' long', ':long').replace(' string', ':string')}, half:long>>"
+_SPREAD = 0x9E3779B97  # a multiplier that turns pairs into evenly spread hashes, and its inverse
+_GATHER = pow(_SPREAD, -1, 1 << 2 * SLOT_BITS)
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
@@ -58,17 +60,14 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     judged alike.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
-    blocks = stored(texts.mapInArrow(_blocks, _BLOCKS), "word_pairs", "zstd")
-    entries = (blocks.agg(F.sum(F.octet_length("pairs"))).first()[0] or 0) // 8
-    ranges = max(1, -(-entries // RANGE_PAIRS))
-    counts = stored(blocks.mapInArrow(_pair_counts(ranges), _RANGES).groupBy("part").applyInArrow(_merged, _RANGES), "pair_counts", "zstd")
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
+    counts = stored(texts.mapInArrow(_pair_counts(ranges), _RANGES).groupBy("part").applyInArrow(_merged, _RANGES), "pair_counts", "zstd")
     model = docs.sparkSession.sparkContext.broadcast(_model(counts))
-    lookups = blocks.mapInArrow(_lookups(model, ranges), _RANGES).unionByName(counts).groupBy("part")
-    sums = blocks.mapInArrow(_frequent_sums(model), _SUMS).unionByName(lookups.applyInArrow(_looked_up(model), _SUMS))
-    sums = sums.groupBy("block").applyInArrow(_by_document, "block long, total array<long>")
-    found = blocks.select("block", "facts").join(sums, "block", "left").select(F.inline(F.arrays_zip("facts", F.coalesce("total", F.array().cast("array<long>")).alias("total"))))
+    requests = texts.mapInArrow(_requests(model, ranges), _REQUESTS).unionByName(counts, allowMissingColumns=True)
+    answers = requests.groupBy("part").applyInArrow(_looked_up(model), _REQUESTS)
+    found = answers.groupBy("block").applyInArrow(_by_document, f"{_DOCUMENT}, total long")
     n_words = F.col("n_words")
-    found = found.select("facts.*", F.coalesce("total", F.lit(0)).alias("total")).select(
+    found = found.select(
         "doc_id", "lang", *_FACTS, F.when(n_words > 0, F.col("total") / NATS / n_words).alias("log_perplexity"),
         ((n_words < least_words) | (100 * F.col("n_repeat_words") > most_repeated * n_words)).alias("base_failed"))
     return _within_bands(stored(found, "text_quality"), spread_below, spread)
@@ -86,34 +85,49 @@ def _within_bands(found: DataFrame, below: float, above: float) -> DataFrame:
         *found.columns, (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of documents: what the plain rules count, and the pairs of each document with their number."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        languages = batch.column("lang").dictionary_encode()
-        marks = np.array([0, *(xxhash.xxh64_intdigest(lang, 1) for lang in languages.dictionary.to_pylist())], np.uint64)
-        marks = marks[languages.indices.fill_null(-1).to_numpy() + 1]
-        for low, high, data, offsets in text_blocks(batch.column("text")):
-            starts, ends, first = word_spans(data, offsets)
-            words = hash_spans(data, starts, ends)
-            counts = np.diff(first)
-            doc = np.repeat(np.arange(high - low), counts)
-            facts = [counts, _by_document_sum((data & 0xC0) != 0x80, offsets) - _by_document_sum(_spaces(data), offsets),
-                     _by_document_sum(_SYMBOLS[data], offsets), _repeated_lines(data, offsets), _repeated_words(words, doc, high - low)]
-            slots = mixed(words ^ marks[low:high][doc]) >> np.uint64(64 - SLOT_BITS)
-            before = np.roll(slots, 1)
-            begins = first[:-1][counts > 0]
-            before[begins] = mixed(marks[low:high][counts > 0]) >> np.uint64(64 - SLOT_BITS)  # stands for the start of a text
-            pairs = before << np.uint64(SLOT_BITS) | slots
-            half = np.zeros(high - low, np.uint64)
-            if len(begins):
-                half[counts > 0] = mixed(np.minimum.reduceat(mixed(pairs), begins)) & np.uint64(1)
-            entries, uses = np.unique((pairs << np.uint64(1) | half[doc]) << np.uint64(DOC_BITS) | doc.astype(np.uint64), return_counts=True)
-            rows = pa.StructArray.from_arrays([batch.column("doc_id").slice(low, high - low), batch.column("lang").slice(low, high - low),
-                                               *(pa.array(f, pa.int64()) for f in facts)], names=["doc_id", "lang", *_FACTS])
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.ListArray.from_arrays([0, high - low], rows), _one(entries), _one(uses)],
-                                             names=["block", "facts", "pairs", "uses"])
-            block += 1
+@dataclass
+class WordPairs:
+    """The texts of a batch: what the plain rules count, and each document's distinct pairs, in order of their hash."""
+
+    facts: np.ndarray
+    halves: np.ndarray
+    keys: np.ndarray
+    docs: np.ndarray
+    uses: np.ndarray
+
+
+def _word_pairs(batch: pa.RecordBatch) -> WordPairs:
+    languages = batch.column("lang").dictionary_encode()
+    marks = np.array([0, *(xxhash.xxh64_intdigest(lang, 1) for lang in languages.dictionary.to_pylist())], np.uint64)
+    marks = marks[languages.indices.fill_null(-1).to_numpy() + 1]
+    facts, halves, found = np.zeros((len(_FACTS), len(batch)), np.int64), np.zeros(len(batch), np.int64), [np.zeros(0, np.uint64)]
+    for low, high, data, offsets in text_blocks(batch.column("text")):
+        starts, ends, first = word_spans(data, offsets)
+        words = hash_spans(data, starts, ends)
+        counts = np.diff(first)
+        doc = np.repeat(np.arange(high - low), counts)
+        facts[:, low:high] = [counts, _by_document_sum((data & 0xC0) != 0x80, offsets) - _by_document_sum(_spaces(data), offsets),
+                              _by_document_sum(_SYMBOLS[data], offsets), _repeated_lines(data, offsets), _repeated_words(words, doc, high - low)]
+        slots = mixed(words ^ marks[low:high][doc]) >> np.uint64(64 - SLOT_BITS)
+        before = np.roll(slots, 1)
+        begins, filled = first[:-1][counts > 0], np.flatnonzero(counts)
+        before[begins] = mixed(marks[low:high][filled]) >> np.uint64(64 - SLOT_BITS)  # stands for the start of a text
+        keys = _key(before << np.uint64(SLOT_BITS) | slots)
+        if len(begins):
+            halves[low + filled] = mixed(np.minimum.reduceat(mixed(keys), begins)) & np.uint64(1)
+        found.append(keys << np.uint64(DOC_BITS) | (doc + low).astype(np.uint64))
+    entries, uses = np.unique(np.concatenate(found), return_counts=True)
+    return WordPairs(facts, halves, entries >> np.uint64(DOC_BITS), (entries & np.uint64((1 << DOC_BITS) - 1)).astype(np.int64), uses)
+
+
+def _key(pairs: np.ndarray) -> np.ndarray:
+    return pairs * np.uint64(_SPREAD) & np.uint64((1 << 2 * SLOT_BITS) - 1)
+
+
+def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(word, follower) of each pair's hash."""
+    pairs = (keys * np.uint64(_GATHER) & np.uint64((1 << 2 * SLOT_BITS) - 1)).astype(np.int64)
+    return pairs >> SLOT_BITS, pairs & (1 << SLOT_BITS) - 1
 
 
 def _spaces(data: np.ndarray) -> np.ndarray:
@@ -154,12 +168,20 @@ def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return mixed(keys ^ mixed(doc.astype(np.uint64) + np.uint64(1)))
 
 
-def _one(values: np.ndarray) -> pa.Array:
-    return pa.array([np.ascontiguousarray(values).tobytes()], pa.binary())
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: all first bytes, then all second ones, and so on.  In order, only steps are kept."""
+    planes = np.ascontiguousarray(np.diff(values, prepend=values[:1] * 0).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    count = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * count, "zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel(), dtype=kind)
 
 
-def _joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _joined(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(packed, kind) for packed in column.to_pylist())])
 
 
 def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,41 +194,40 @@ def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], np.add.reduceat(numbers[order], first)
 
 
-def _split(pairs: np.ndarray, entries: np.ndarray, uses: np.ndarray, block: int | None, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Entries as one row per range of their pair's hash."""
-    part = (mixed(pairs) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    order = np.argsort(part, kind="stable")
-    found, first = np.unique(part[order], return_index=True)
-    edges = np.append(first, len(part))
-    if len(found):
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array([block] * len(found), pa.int64()),
-                                          binary_column(entries[order], edges), binary_column(uses[order], edges * uses[0].size)], names=["part", "block", "pairs", "uses"])
+def _slices(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, slice]]:
+    """The ranges that sorted hashes fall into, with the part of the array in each."""
+    part = (keys * np.uint64(ranges) >> np.uint64(2 * SLOT_BITS)).astype(np.int64)
+    found, first = np.unique(part, return_index=True)
+    yield from zip(found.tolist(), map(slice, first.tolist(), [*first[1:].tolist(), len(keys)]))
 
 
 def _pair_counts(ranges: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = _joined(batch.column("pairs"), np.uint64)
-            by_half = np.zeros((len(entries), 2), np.int64)
-            by_half[np.arange(len(entries)), _half(entries)] = _joined(batch.column("uses"), np.int64)
-            pairs, uses = _summed(entries >> np.uint64(DOC_BITS + 1), by_half)
-            yield from _split(pairs, pairs, uses, None, ranges)
+            found = _word_pairs(batch)
+            by_half = np.zeros((len(found.keys), 2), np.int64)
+            by_half[np.arange(len(found.keys)), found.halves[found.docs]] = found.uses
+            keys, uses = _summed(found.keys, by_half)
+            rows = [(part, _packed(keys[at]), _packed(uses[at].T.ravel())) for part, at in _slices(keys, ranges)]
+            yield _rows(rows)
 
     return count
 
 
-def _half(entries: np.ndarray) -> np.ndarray:
-    return (entries >> np.uint64(DOC_BITS) & np.uint64(1)).astype(np.int64)
+def _rows(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    parts, pairs, uses = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(pairs, pa.binary()), pa.array(uses, pa.binary())], names=["part", "pairs", "uses"])
 
 
 def _counts(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of some rows, and how often each half uses them."""
-    return _joined(rows.column("pairs"), np.uint64), _joined(rows.column("uses"), np.int64).reshape(-1, 2)
+    """The hashed pairs of some rows, and how often each half uses them."""
+    uses = [_unpacked(packed).reshape(2, -1).T for packed in rows.column("uses").to_pylist()]
+    return _joined(rows.column("pairs"), np.uint64), np.concatenate([np.zeros((0, 2), np.int64), *uses])
 
 
 def _merged(table: pa.Table) -> pa.Table:
-    pairs, uses = _summed(*_counts(table))
-    return pa.table({"part": table.column("part")[:1], "block": pa.array([None], pa.int64()), "pairs": _one(pairs), "uses": _one(uses)})
+    keys, uses = _summed(*_counts(table))
+    return pa.Table.from_batches([_rows([(table.column("part")[0].as_py(), _packed(keys), _packed(uses.T.ravel()))])])
 
 
 @dataclass
@@ -220,22 +241,28 @@ class PairModel:
     pairs: np.ndarray
     counts: np.ndarray
 
-    def scores(self, entries: np.ndarray, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What documents' ``own`` uses of pairs add to their perplexity, given the ``counts`` of both halves."""
-        pairs, other = entries >> np.uint64(DOC_BITS + 1), 1 - _half(entries)
-        word, follower = pairs >> np.uint64(SLOT_BITS), pairs & np.uint64((1 << SLOT_BITS) - 1)
+    def scores(self, keys: np.ndarray, half: np.ndarray, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What ``own`` uses of pairs add to the perplexity of documents of a half, given the ``counts`` of both."""
+        (word, follower), other = _slots(keys), 1 - half
         count = counts[np.arange(len(counts)), other]
         seen = np.maximum(count - self.discounts[np.minimum(count, 3)], 0) / self.uses[other, word]
         likely = seen + self.left_over[other, word] * self.follows[other, follower]
         return np.rint(-np.log(likely) * NATS).astype(np.int64) * own
 
+    def known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(whether it is frequent, its counts) of each pair."""
+        if not len(self.pairs):
+            return np.zeros(len(keys), bool), np.zeros((len(keys), 2), np.int64)
+        place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return self.pairs[place] == keys, self.counts[place]
+
 
 def _model(counts: DataFrame) -> PairModel:
     slots = 1 << SLOT_BITS
 
     def part(batch: pa.RecordBatch) -> np.ndarray:
         pairs, uses = _counts(batch)
-        word, follower = (pairs >> np.uint64(SLOT_BITS)).astype(np.int64), (pairs & np.uint64(slots - 1)).astype(np.int64)
+        word, follower = _slots(pairs)
         out = np.zeros((2, 6, slots), np.int64)
         for half, used in enumerate(uses.T):
             np.add.at(out[half, 0], word, used)
@@ -257,67 +284,67 @@ def _model(counts: DataFrame) -> PairModel:
         for batch in batches:
             pairs, uses = _counts(batch)
             often = uses.sum(1) >= least
-            yield pa.RecordBatch.from_arrays([_one(pairs[often]), _one(uses[often])], names=["pairs", "uses"])
+            yield _rows([(0, _packed(pairs[often]), _packed(uses[often].T.ravel()))])
 
-    pairs, uses = _summed(*_counts(counts.mapInArrow(frequent, "pairs binary, uses binary").toArrow()))
+    pairs, uses = _summed(*_counts(counts.mapInArrow(frequent, _RANGES).toArrow()))
     return PairModel(np.maximum(totals, 1), np.where(totals > 0, left_over, 1.0), follows, np.array(discounts), pairs, uses)
 
 
-def _known(pairs: np.ndarray, model: PairModel) -> tuple[np.ndarray, np.ndarray]:
-    """(whether it is frequent, place among the frequent pairs) of each pair."""
-    if not len(model.pairs):
-        return np.zeros(len(pairs), bool), np.zeros(len(pairs), np.int64)
-    place = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
-    return model.pairs[place] == pairs, place
-
+def _document_sums(docs: np.ndarray, scores: np.ndarray) -> tuple[bytes, bytes]:
+    docs, sums = _summed(docs, scores)
+    return _packed(docs), _packed(sums)
 
-def _entries(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(block, entries, pairs, uses) of each stored block."""
-    for block, entries, uses in zip(batch.column("block").to_pylist(), batch.column("pairs"), batch.column("uses")):
-        entries = np.frombuffer(entries.as_buffer(), np.uint64)
-        yield block, entries, entries >> np.uint64(DOC_BITS + 1), np.frombuffer(uses.as_buffer(), np.int64)
 
+_REQUEST_SCHEMA = pa.schema([("part", pa.int32()), ("pairs", pa.binary()), ("uses", pa.binary()), ("block", pa.int64()), ("docs", pa.binary()),
+                             ("facts", pa.list_(pa.struct([("doc_id", pa.int64()), ("lang", pa.string()), *((f, pa.int64()) for f in _FACTS), ("half", pa.int64())])))])
 
-def _document_sums(block: int, entries: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    docs, sums = _summed(entries & np.uint64((1 << DOC_BITS) - 1), scores)
-    return pa.RecordBatch.from_arrays([pa.array([block]), _one(docs.astype(np.int64)), _one(sums)], names=["block", "docs", "sums"])
 
+def _requests(model, ranges: int):
+    """Per batch of documents a row with its facts and the sums over frequent pairs, and one for each range that it asks.
 
-def _frequent_sums(model):
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, entries, pairs, uses in _entries(batch):
-                known, place = _known(pairs, model.value)
-                yield _document_sums(block, entries[known], model.value.scores(entries[known], uses[known], model.value.counts[place[known]]))
-
-    return add
-
-
-def _lookups(model, ranges: int):
+    The first has a negative number for its range, and passes by the lookups.  In the others each pair's document and half are one number.
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for block, entries, pairs, uses in _entries(batch):
-                rare = ~_known(pairs, model.value)[0]
-                yield from _split(pairs[rare], entries[rare], uses[rare], block, ranges)
+            found, block = _word_pairs(batch), task << 32 | number
+            known, counts = model.value.known(found.keys)
+            half = found.halves[found.docs]
+            docs, sums = _document_sums(found.docs[known], model.value.scores(found.keys[known], half[known], found.uses[known], counts[known]))
+            facts = pa.StructArray.from_arrays([batch.column("doc_id"), batch.column("lang"), *map(pa.array, found.facts), pa.array(found.halves)],
+                                               fields=list(_REQUEST_SCHEMA.field("facts").type.value_type))
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - (task + number) % 2**31], pa.int32()), pa.array([None], pa.binary()), pa.array([sums]), pa.array([block]),
+                                              pa.array([docs]), pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), facts)], schema=_REQUEST_SCHEMA)
+            keys, uses, docs = found.keys[~known], found.uses[~known], (2 * found.docs + half)[~known]
+            rows = [{"part": part, "pairs": _packed(keys[at]), "uses": _packed(uses[at]), "block": block, "docs": _packed(docs[at])} for part, at in _slices(keys, ranges)]
+            yield pa.RecordBatch.from_pylist(rows, _REQUEST_SCHEMA)
+            number += 1
 
     return ask
 
 
 def _looked_up(model):
     def answer(table: pa.Table) -> pa.Table:
-        """Looks up the pairs of all blocks in one range, whose own row has no block."""
-        asked = table.combine_chunks().to_batches()[0]
-        own = asked.column("block").is_null()
-        known, counts = _counts(asked.filter(own))
-        found = [_document_sums(block, entries, model.value.scores(entries, uses, counts[np.searchsorted(known, pairs)]))
-                 for block, entries, pairs, uses in _entries(asked.filter(pc.invert(own)))]
-        return pa.Table.from_batches(found, pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())]))
+        """Replaces the pairs asked of one range, whose own row has no block, by each document's sum."""
+        if table.column("part")[0].as_py() < 0:
+            return table
+        own = pc.is_null(table.column("block"))
+        known, counts = _counts(table.filter(own))
+        rows = []
+        for row in table.filter(pc.invert(own)).select(["block", "pairs", "uses", "docs"]).to_pylist():
+            keys, docs = _unpacked(row["pairs"], np.uint64), _unpacked(row["docs"])
+            scores = model.value.scores(keys, docs % 2, _unpacked(row["uses"]), counts[np.searchsorted(known, keys)])
+            docs, sums = _document_sums(docs // 2, scores)
+            rows.append({"block": row["block"], "docs": docs, "uses": sums})
+        return pa.Table.from_pylist(rows, _REQUEST_SCHEMA)
 
     return answer
 
 
 def _by_document(table: pa.Table) -> pa.Table:
-    docs, sums = _summed(_joined(table.column("docs"), np.int64), _joined(table.column("sums"), np.int64))
-    total = np.zeros(int(docs.max(initial=-1)) + 1, np.int64)
+    """The documents of one batch with their sums over all ranges."""
+    facts = pc.list_flatten(table.column("facts")).combine_chunks()
+    total = np.zeros(len(facts), np.int64)
+    docs, sums = _summed(_joined(table.column("docs")), _joined(table.column("uses")))
     total[docs] = sums
-    return pa.table({"block": table.column("block")[:1], "total": pa.array([total], pa.list_(pa.int64()))})
+    return pa.table({**{name: facts.field(name) for name in ("doc_id", "lang", *_FACTS)}, "total": total})

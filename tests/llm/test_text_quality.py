@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,16 +47,15 @@ def test_counts_equal_plain_ones(spark, odd_docs, no_docs):
 @pytest.mark.parametrize("frequent", [1 << 20, 1, 50])
 def test_perplexities_equal_plain_ones(spark, monkeypatch, frequent):
     monkeypatch.setattr(text_quality, "FREQUENT_PAIRS", frequent)  # the rest is looked up in ranges
-    monkeypatch.setattr(text_quality, "RANGE_PAIRS", 700)
+    monkeypatch.setattr(text_quality, "RANGE_BYTES", 9000)
     texts = made_up_texts(90)
-    docs = spark.createDataFrame([(i, t, "xy"[i % 2]) for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string, lang string").repartition(3)
+    rows = [(i, t, "xy"[i % 2]) for i, t in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    pairs = text_quality._word_pairs(pa.RecordBatch.from_pylist([dict(zip(("doc_id", "text", "lang"), row)) for row in rows]))
     uses, halves = defaultdict(Counter), [Counter(), Counter()]
-    for row in docs.mapInArrow(text_quality._blocks, text_quality._BLOCKS).collect():
-        for entry, n in zip(np.frombuffer(row.pairs, np.uint64).tolist(), np.frombuffer(row.uses, np.int64).tolist()):
-            key, half = divmod(entry >> text_quality.DOC_BITS, 2)
-            pair = divmod(key, 1 << text_quality.SLOT_BITS)
-            uses[row.facts[entry % (1 << text_quality.DOC_BITS)].doc_id][half, pair] += n
-            halves[half][pair] += n
+    for word, follower, doc, n in zip(*map(np.ndarray.tolist, text_quality._slots(pairs.keys)), pairs.docs.tolist(), pairs.uses.tolist()):
+        uses[doc][int(pairs.halves[doc]), (word, follower)] += n
+        halves[pairs.halves[doc]][word, follower] += n
     kinds = Counter(n for counts in halves for n in counts.values())
     share = kinds[1] / (kinds[1] + 2 * kinds[2])
     less = [0, *(min(max(k - (k + 1) * share * kinds[k + 1] / kinds[k], 0.1), k) for k in (1, 2, 3))]
