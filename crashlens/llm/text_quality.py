@@ -169,19 +169,28 @@ def _in_document(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed bytes: all first bytes, then all second ones, and so on.  In order, only steps are kept."""
-    planes = np.ascontiguousarray(np.diff(values, prepend=values[:1] * 0).view(np.uint8).reshape(-1, 8).T)
+    """Whole numbers as compressed bytes: all first bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(packed: bytes, kind: type = np.int64) -> np.ndarray:
+def _unpacked(packed: bytes) -> np.ndarray:
     count = int.from_bytes(packed[:8], "little")
     planes = np.frombuffer(pa.decompress(packed[8:], 8 * count, "zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel(), dtype=kind)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _joined(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(_unpacked(packed, kind) for packed in column.to_pylist())])
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Hashes in ascending order, of which only the steps are kept."""
+    return _packed(np.diff(keys.astype(np.int64), prepend=0))
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(packed)).astype(np.uint64)
+
+
+def _joined(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpacked, column.to_pylist())])
 
 
 def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +217,7 @@ def _pair_counts(ranges: int):
             by_half = np.zeros((len(found.keys), 2), np.int64)
             by_half[np.arange(len(found.keys)), found.halves[found.docs]] = found.uses
             keys, uses = _summed(found.keys, by_half)
-            rows = [(part, _packed(keys[at]), _packed(uses[at].T.ravel())) for part, at in _slices(keys, ranges)]
+            rows = [(part, _packed_keys(keys[at]), _packed(uses[at].T.ravel())) for part, at in _slices(keys, ranges)]
             yield _rows(rows)
 
     return count
@@ -222,12 +231,13 @@ def _rows(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
 def _counts(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashed pairs of some rows, and how often each half uses them."""
     uses = [_unpacked(packed).reshape(2, -1).T for packed in rows.column("uses").to_pylist()]
-    return _joined(rows.column("pairs"), np.uint64), np.concatenate([np.zeros((0, 2), np.int64), *uses])
+    keys = map(_unpacked_keys, rows.column("pairs").to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros((0, 2), np.int64), *uses])
 
 
 def _merged(table: pa.Table) -> pa.Table:
     keys, uses = _summed(*_counts(table))
-    return pa.Table.from_batches([_rows([(table.column("part")[0].as_py(), _packed(keys), _packed(uses.T.ravel()))])])
+    return pa.Table.from_batches([_rows([(table.column("part")[0].as_py(), _packed_keys(keys), _packed(uses.T.ravel()))])])
 
 
 @dataclass
@@ -284,7 +294,7 @@ def _model(counts: DataFrame) -> PairModel:
         for batch in batches:
             pairs, uses = _counts(batch)
             often = uses.sum(1) >= least
-            yield _rows([(0, _packed(pairs[often]), _packed(uses[often].T.ravel()))])
+            yield _rows([(0, _packed_keys(pairs[often]), _packed(uses[often].T.ravel()))])
 
     pairs, uses = _summed(*_counts(counts.mapInArrow(frequent, _RANGES).toArrow()))
     return PairModel(np.maximum(totals, 1), np.where(totals > 0, left_over, 1.0), follows, np.array(discounts), pairs, uses)
@@ -316,7 +326,7 @@ def _requests(model, ranges: int):
             yield pa.RecordBatch.from_arrays([pa.array([-1 - (task + number) % 2**31], pa.int32()), pa.array([None], pa.binary()), pa.array([sums]), pa.array([block]),
                                               pa.array([docs]), pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), facts)], schema=_REQUEST_SCHEMA)
             keys, uses, docs = found.keys[~known], found.uses[~known], (2 * found.docs + half)[~known]
-            rows = [{"part": part, "pairs": _packed(keys[at]), "uses": _packed(uses[at]), "block": block, "docs": _packed(docs[at])} for part, at in _slices(keys, ranges)]
+            rows = [{"part": part, "pairs": _packed_keys(keys[at]), "uses": _packed(uses[at]), "block": block, "docs": _packed(docs[at])} for part, at in _slices(keys, ranges)]
             yield pa.RecordBatch.from_pylist(rows, _REQUEST_SCHEMA)
             number += 1
 
@@ -332,7 +342,7 @@ def _looked_up(model):
         known, counts = _counts(table.filter(own))
         rows = []
         for row in table.filter(pc.invert(own)).select(["block", "pairs", "uses", "docs"]).to_pylist():
-            keys, docs = _unpacked(row["pairs"], np.uint64), _unpacked(row["docs"])
+            keys, docs = _unpacked_keys(row["pairs"]), _unpacked(row["docs"])
             scores = model.value.scores(keys, docs % 2, _unpacked(row["uses"]), counts[np.searchsorted(known, keys)])
             docs, sums = _document_sums(docs // 2, scores)
             rows.append({"block": row["block"], "docs": docs, "uses": sums})

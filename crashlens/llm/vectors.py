@@ -66,13 +66,14 @@ def added_up(df: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], shape:
         for batch in batches:
             total += part(batch)
         filled = [i for i in range(0, size, PIECE) if total.ravel()[i:i + PIECE].any()]
-        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([total.ravel()[i:i + PIECE].tobytes() for i in filled], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([pa.compress(total.ravel()[i:i + PIECE].tobytes(), "zstd", asbytes=True) for i in filled], pa.binary())],
                                          names=["place", "piece"])
 
     def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for place, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                piece = pa.decompress(piece, 8 * min(PIECE, size - place), "zstd", asbytes=True)
                 totals[place] = totals.get(place, 0) + np.frombuffer(piece, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
                                          names=["place", "piece"])
