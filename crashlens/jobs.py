@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import counties as N
 from crashlens.plans import crashes as C
 from crashlens.plans import curated
 from crashlens.plans import estimates as E
@@ -18,6 +19,7 @@ from crashlens.plans import patterns as P
 from crashlens.plans import quality as DQ
 from crashlens.plans import questions as Q
 from crashlens.plans import report as R
+from crashlens.plans import yearbook as Y
 from crashlens.sources.tables import REPORT_TABLES, open_tables, read_table
 from crashlens.sources.workspace import job_dir
 
@@ -392,3 +394,30 @@ def publish_tables_by_year(spark: SparkSession, tables_dir: str, store_dir: str
     """Stores the crash tables by crash year below ``store_dir``, replacing earlier output, and
     returns the stored rows per table and year.  Without ``store_dir`` they go to the shared folder."""
     return curated.publish_by_year(open_tables(spark, tables_dir), store_dir or job_dir(spark, "publish_tables_by_year"))
+
+
+# ---------------------------------------------------------------- counties over time, yearbook
+
+@_runs(N.county_crash_forecast)
+def county_crash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.county_crash_forecast(open_tables(spark, tables_dir))
+
+
+@_runs(N.county_change_points)
+def county_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.county_change_points(open_tables(spark, tables_dir))
+
+
+@_runs(Y.casualty_cube)
+def casualty_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Y.casualty_cube(open_tables(spark, tables_dir))
+
+
+@_runs(Y.severity_by_speed_limit)
+def severity_by_speed_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Y.severity_by_speed_limit(open_tables(spark, tables_dir))
+
+
+@_runs(Y.driver_age_charge_rates)
+def driver_age_charge_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Y.driver_age_charge_rates(open_tables(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.sources.tables import SCHEMAS, open_tables
-from crashlens.streaming import ingest, latest, running, weekly
+from crashlens.streaming import alerts, ingest, latest, running, weekly
 from tests.oracle import duck_rows, normalized
 
 
@@ -184,3 +184,23 @@ def test_weekly_watermark_in_one_large_batch(spark, small, scratch_dir):
         reports.where(span == i).write.parquet(f"{scratch_dir}/in/part{i}")
     got = weekly.weekly_first_reports(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/state")
     assert sorted((r.week, r.crashes) for r in got.collect()) == brute_weekly(raw)
+
+
+@pytest.mark.parametrize("reports_first", [True, False])
+def test_one_alert_per_fatal_crash_in_any_order(spark, small, scratch_dir, reports_first):
+    d, t = small
+    persons, reports = t["primary_person"].collect(), t["crash_reports"].collect()
+    persons, reports = persons + persons[:300], reports + reports[:300]  # repeats arrive after the alert
+    landings = [land(spark, persons, "primary_person", f"{scratch_dir}/p"), land(spark, reports, "crash_reports", f"{scratch_dir}/r", parts=2)]
+    seen = []
+    for landing in reversed(landings) if reports_first else landings:
+        for _ in landing:
+            got = alerts.fatal_crash_alerts(spark, f"{scratch_dir}/p/*", f"{scratch_dir}/r/*", f"{scratch_dir}/s").collect()
+            assert set(seen) <= set(got)  # an alert is never taken back or changed
+            seen = got
+    counties = {}
+    for r in reports:
+        counties.setdefault(r.CRASH_ID, set()).add(r.CNTY_ID)
+    fatal = {p.CRASH_ID for p in persons if p.PRSN_INJRY_SEV_ID == "KILLED"} & set(counties)
+    assert fatal and sorted(r.CRASH_ID for r in seen) == sorted(fatal) and all(r.CNTY_ID in counties[r.CRASH_ID] for r in seen)
+    assert sorted(alerts.fatal_crash_alerts(spark, f"{scratch_dir}/p/*", f"{scratch_dir}/r/*", f"{scratch_dir}/s").collect()) == sorted(seen)
