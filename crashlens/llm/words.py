@@ -7,6 +7,7 @@ megabytes, which bounds the temporaries however long a batch is.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ import xxhash
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_C_LIBRARY = ctypes.CDLL(None)
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 
@@ -37,9 +39,15 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1)
         yield low, high, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         low = high
-    # Spark keeps Python workers for later tasks; give back what this batch needed.
+    _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Spark keeps Python workers for later tasks, so free memory goes back to the system after each batch."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):  # GNU systems; others return free memory on their own
+        _C_LIBRARY.malloc_trim(0)
 
 
 def binary_column(values: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -103,3 +111,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
             out[low:high] = (sums[ends[low:high] - first] - sums[starts[low:high] - first]) * downs[starts[low:high] - first]
         low = high
     return mixed(out)
+
+
+def hash_runs(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each run ``hashes[first[i]:last[i] + 1]``, however long or overlapping the runs are."""
+    ups, downs = _powers_up_to(len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes) * ups[:len(hashes)], dtype=np.uint64)])
+    return mixed((sums[last + 1] - sums[first]) * downs[first] + (last - first).astype(np.uint64))
