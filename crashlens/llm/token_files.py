@@ -23,17 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.llm.storage import stored
 from crashlens.llm.tokens import encoder
 from crashlens.llm.words import binary_column, text_blocks
 
 BLOCK_IDS = 1 << 20
 TEXT_BYTES = 1 << 21
-KNOWN_WORDS = 600_000  # both passes over the texts meet the same words
 
 FILE_COLUMNS = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("part", T.IntegerType()), T.StructField("part_start", T.LongType()),
     T.StructField("n_tokens", T.LongType()), T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType())])
 
+_CODED = ["n_tokens", "control", "data"]
 _LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)  # bytes of the four ranks of a control byte
 
 
@@ -44,8 +45,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     id come first; documents that share an id are all kept.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counted = _token_counts(texts, tokenizer, end_id).orderBy(F.desc("uses"), "id").collect()  # one row per token of the vocabulary
+    # The hash spreads documents that share an id, and fixes their order.
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in text_blocks(batch.column("text"), TEXT_BYTES):
+                ids, begins = encoder(tokenizer).encode(data, offsets)
+                counts = np.diff(begins) + 1
+                control, control_edges, data, data_edges = pack_ranks(np.insert(ids, begins[1:], end_id), counts)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(low, high - low), batch.column("text_hash").slice(low, high - low), pa.array(counts),
+                    binary_column(control, control_edges), binary_column(data, data_edges)], names=["doc_id", "text_hash", *_CODED])
+
+    encoded = stored(texts.mapInArrow(encode, "doc_id long, text_hash long, n_tokens long, control binary, data binary"), "token_ids", "zstd")
+    counted = _token_counts(encoded).orderBy(F.desc("uses"), "id").collect()  # one row per token of the vocabulary
     by_rank = np.array([row.id for row in counted], np.int64)
     spark.createDataFrame([(rank, row.id, row.uses) for rank, row in enumerate(counted)],
                           "rank int, id int, uses long").coalesce(1).write.parquet(f"{path}/vocabulary")
@@ -55,17 +69,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for low, high, ids, begins in _encoded(batch, tokenizer, end_id):
-                counts = np.diff(begins)
+            for low, high, ids, counts in _decoded(batch):
                 control, control_edges, data, data_edges = pack_ranks(ranks[ids], counts)
+                starts = np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(low, high - low), pa.array(np.full(high - low, part), pa.int32()),
-                    pa.array(before + begins[:-1], pa.int64()), pa.array(counts, pa.int64()),
+                    batch.column("doc_id").slice(low, high - low), pa.array(np.full(high - low, part), pa.int32()),
+                    pa.array(before + starts, pa.int64()), pa.array(counts, pa.int64()),
                     binary_column(control, control_edges), binary_column(data, data_edges)], names=FILE_COLUMNS.names)
-                before += int(begins[-1])
+                before += int(counts.sum())
 
-    key = F.xxhash64("text")  # spreads documents that share an id, and fixes their order
-    (texts.repartitionByRange("doc_id", key).sortWithinPartitions("doc_id", key)
+    (encoded.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
      .mapInArrow(code, FILE_COLUMNS).write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
@@ -82,19 +95,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_id, part, part_start, n_tokens, control, data = batch.columns
-            start = before[part.to_numpy()] + part_start.to_numpy()
-            counts = n_tokens.to_numpy()
-            upto = np.cumsum(counts)
-            low = 0
-            while low < len(counts):
-                high = max(low + 1, int(np.searchsorted(upto, upto[low] + BLOCK_IDS)))
-                ranks = unpack_ranks(_bytes(control, low, high), _bytes(data, low, high), counts[low:high])
+            start = before[batch.column("part").to_numpy()] + batch.column("part_start").to_numpy()
+            for low, high, ranks, counts in _decoded(batch):
                 yield pa.RecordBatch.from_arrays([
-                    doc_id.slice(low, high - low), pa.array(start[low:high]), n_tokens.slice(low, high - low),
-                    binary_column(vocabulary[ranks], np.concatenate([[0], np.cumsum(counts[low:high])]))],
-                    names=["doc_id", "start", "n_tokens", "ids"])
-                low = high
+                    batch.column("doc_id").slice(low, high - low), pa.array(start[low:high]), pa.array(counts),
+                    binary_column(vocabulary[ranks], np.concatenate([[0], np.cumsum(counts)]))], names=["doc_id", "start", "n_tokens", "ids"])
 
     return coded.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -135,22 +140,27 @@ def _bytes(column: pa.Array, low: int, high: int) -> np.ndarray:
     return np.frombuffer(part.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
 
 
-def _encoded(batch: pa.RecordBatch, tokenizer: str, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, last row, ids, first id of each document) of blocks of a batch, end ids included."""
-    for low, high, data, offsets in text_blocks(batch.column(1), TEXT_BYTES):
-        ids, begins = encoder(tokenizer, KNOWN_WORDS).encode(data, offsets)
-        yield low, high, np.insert(ids, begins[1:], end_id), begins + np.arange(len(begins))
+def _decoded(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, last row, numbers, how many each document has) of blocks of a batch with packed numbers."""
+    counts, control, data = (batch.column(name) for name in _CODED)
+    counts = counts.to_numpy()
+    upto = np.cumsum(counts)
+    low = 0
+    while low < len(counts):
+        high = max(low + 1, int(np.searchsorted(upto, upto[low] + BLOCK_IDS)))
+        yield low, high, unpack_ranks(_bytes(control, low, high), _bytes(data, low, high), counts[low:high]), counts[low:high]
+        low = high
 
 
-def _token_counts(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _token_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(0, np.int64)
         for batch in batches:
-            for _, _, ids, _ in _encoded(batch, tokenizer, end_id):
+            for _, _, ids, _ in _decoded(batch):
                 found = np.bincount(ids, minlength=len(uses))
                 found[:len(uses)] += uses
                 uses = found
         used = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(uses[used], pa.int64())], names=["id", "uses"])
 
-    return texts.mapInArrow(count, "id int, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
+    return encoded.select(*_CODED).mapInArrow(count, "id int, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))

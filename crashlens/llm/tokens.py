@@ -38,7 +38,6 @@ class WordEncoder:
         self.known_words = known_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[int, int] = {}
         self._start_collection()
 
