@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import stored
-from crashlens.llm.words import hash_spans, text_blocks
+from crashlens.llm.words import hash_runs, hash_spans, text_blocks
 
 _HASHED = "doc_id long, text_hash long, fingerprint long, run long, first int, last int"
 
@@ -79,50 +79,49 @@ def _cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
 
 def _windows(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high, data, offsets in text_blocks(batch.column(2)):
-            row, windows = [], []
-            for i, found in enumerate(_document_windows(data, offsets, min_chars)):
-                row += [low + i] * len(found)
-                windows += found
-            if windows:
-                fingerprint, run, first, last = np.array(windows, np.uint64).T.view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(fingerprint), pa.array(run),
-                    pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                    names=["doc_id", "text_hash", "fingerprint", "run", "first", "last"])
-
-
-def _document_windows(data: np.ndarray, offsets: np.ndarray, min_chars: int) -> Iterator[set[tuple[int, int, int, int]]]:
-    """For each document, (fingerprint, hash of the run, first line, last line) of its windows."""
+        for low, _, data, offsets in text_blocks(batch.column(2)):
+            row, fingerprint, run, first, last = text_windows(data, offsets, min_chars)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(row + low)), batch.column(1).take(pa.array(row + low)), pa.array(fingerprint.view(np.int64)),
+                pa.array(run.view(np.int64)), pa.array(first, pa.int32()), pa.array(last, pa.int32())],
+                names=["doc_id", "text_hash", "fingerprint", "run", "first", "last"])
+
+
+def text_windows(data: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
+    """(document, fingerprint, hash of the run, first line, last line) of the windows of a block of documents.
+
+    Each line starts a window, and ends one, at the nearest line that makes it large enough.  Running
+    sums find that line, so the work doesn't depend on how many lines a window has.
+    """
     breaks = np.flatnonzero(data == 10)
     edges = np.searchsorted(breaks, offsets) + np.arange(len(offsets))  # first line of each document
     starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
     ends = np.append(starts[1:], 0) - 1  # before the line break
     ends[edges[1:] - 1] = offsets[1:]
     sizes = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    lengths = (sizes[ends] - sizes[starts]).tolist()
-    hashes = hash_spans(data, starts, ends).tolist()
-    for low, high in zip(edges.tolist(), edges[1:].tolist()):
-        found = set()
-        for i in range(low, high):
-            if lengths[i] >= min_chars:
-                found.add((hashes[i], hashes[i], i - low, i - low))
-                continue
-            for step, end in ((1, high), (-1, low - 1)):
-                total, at = lengths[i], i
-                while total < min_chars and at + step != end:
-                    at += step
-                    total += lengths[at]
-                if total >= min_chars:
-                    first, last = min(i, at), max(i, at)
-                    lines = hashes[first:last + 1]
-                    found.add((min(lines), _joined(lines), first - low, last - low))
-        yield found
-
-
-def _joined(hashes: list[int]) -> int:
-    """One hash for a sequence of line hashes."""
-    joined = len(hashes)
-    for h in hashes:
-        joined = ((joined ^ h) * 0x9E3779B97F4A7C15 + (h >> 29)) & 0xFFFFFFFFFFFFFFFF
-    return joined
+    upto = np.concatenate([[0], np.cumsum(sizes[ends] - sizes[starts])])
+    hashes = hash_spans(data, starts, ends)
+    line = np.arange(len(starts))
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(edges))
+    forward = np.maximum(np.searchsorted(upto, upto[:-1] + min_chars) - 1, line)
+    back = np.minimum(np.searchsorted(upto, upto[1:] - min_chars, "right") - 1, line)
+    windows = np.concatenate([np.stack([line, forward], 1)[forward < edges[doc + 1]], np.stack([back, line], 1)[back >= edges[doc]]])
+    if not len(windows):
+        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    keys = np.unique(windows[:, 0] * len(starts) + windows[:, 1])
+    first, last = keys // len(starts), keys % len(starts)
+    return doc[first], _smallest(hashes, first, last), hash_runs(hashes, first, last), first - edges[doc[first]], last - edges[doc[first]]
+
+
+def _smallest(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The smallest hash of each run, from the minima of spans of 1, 2, 4, ... lines: two of them cover a run."""
+    out = np.empty(len(first), np.uint64)
+    power = np.frexp(last - first + 1)[1] - 1
+    spans = hashes
+    for level in range(int(power.max()) + 1):
+        if level:
+            half = 1 << level - 1
+            spans = np.minimum(spans[:-half], spans[half:])
+        here = power == level
+        out[here] = np.minimum(spans[first[here]], spans[last[here] - (1 << level) + 1])
+    return out
