@@ -24,6 +24,7 @@ from crashlens.llm.words import text_blocks
 
 Q = 8
 EDIT_RATE = 0.1
+HITS_AT_ONCE = 1 << 20  # of q-grams that a text shares with items
 BLOCK_CHARS = 1_000_000  # of benchmark text sent to the tasks at a time
 
 _PLAIN = np.full(256, 32, np.uint8)  # letters in lower case, digits and bytes beyond ASCII; all else separates words
@@ -135,6 +136,19 @@ def _matches(data: np.ndarray, offsets: np.ndarray, index: ItemIndex):
     at = np.flatnonzero(index.seen[_slots(grams, len(index.seen).bit_length() - 1)])
     first, last = (np.searchsorted(index.grams, grams[at], side) for side in ("left", "right"))
     counts = last - first
+    taken: dict[tuple[int, int], int] = {}  # where the last match of an item in a document ends
+    reach = 2 * max(map(len, index.texts), default=0)
+    low = 0
+    while low < len(at):
+        # Stretches of a bounded number of hits overlap by more than any match.
+        high = max(int(np.searchsorted(np.cumsum(counts[low:]), HITS_AT_ONCE)) + low + 1, int(np.searchsorted(at, at[low] + 2 * reach)))
+        yield from _stretch_matches(data, offsets, plain, places, index, at[low:high], first[low:high], counts[low:high], taken)
+        low = max(int(np.searchsorted(at, at[high - 1] - reach)), low + 1) if high < len(at) else high
+
+
+def _stretch_matches(data: np.ndarray, offsets: np.ndarray, plain: np.ndarray, places: np.ndarray, index: ItemIndex,
+                     at: np.ndarray, first: np.ndarray, counts: np.ndarray, taken: dict[tuple[int, int], int]):
+    """Matches around the q-grams at ``at``, each of which has ``counts`` places in items from ``first`` on."""
     at = np.repeat(at, counts)
     if not len(at):
         return
@@ -159,7 +173,6 @@ def _matches(data: np.ndarray, offsets: np.ndarray, index: ItemIndex):
     # A q-gram of the item counts once, however often the band repeats it.
     full = [i for i in full if len(np.unique(shared[starts[i]:ends[i]])) >= needed[items[starts[i]]]]
     edges = np.searchsorted(places, offsets)
-    taken: dict[tuple[int, int], int] = {}  # where the last match of an item in a document ends
     for item, band in zip(items[starts[full]].tolist(), bands[starts[full]].tolist()):
         k = int(edits[item])
         begin = band * (k + 1)
@@ -180,24 +193,34 @@ def _matches(data: np.ndarray, offsets: np.ndarray, index: ItemIndex):
 def align(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
     """(start, end, edits) of the place in ``text`` that matches ``item`` best, or None beyond ``most`` edits.
 
-    ``text`` is little longer than the item, so the table of edit distances is a
-    narrow band.  An exact match needs no table.
+    Only the band of diagonals is filled that such a match can touch: those on which an item can start, and
+    ``most`` to each side.  An exact match needs no table.
     """
     found = text.tobytes().find(item.tobytes())
     if found >= 0:
         return found, found + len(item), 0
-    columns = np.arange(len(text) + 1)
-    costs, origins = np.zeros(len(text) + 1, np.int64), columns.copy()
-    for row, byte in enumerate(item, 1):
-        change = np.append(row, costs[:-1] + (text != byte))
-        lost = costs + 1
+    spare = len(text) - len(item)
+    if spare < -most:
+        return None
+    # Place j of the band is column row + j - most.  Byte 255 is in no text and stands for what lies outside.
+    width = spare + 2 * most + 1
+    padded = np.full(len(item) + width, 255, np.uint8)
+    padded[most:most + len(text)] = text[:len(padded) - most]
+    places = np.arange(width)
+    far = len(item) + len(text) + 1
+    costs, origins = np.where(places >= most, 0, far), np.maximum(places - most, 0)
+    for row, byte in enumerate(item):
+        change = costs + (padded[row:row + width] != byte)
+        lost = np.append(costs[1:], far) + 1
         best = np.minimum(change, lost)
-        source = np.where(change <= lost, np.append(0, origins[:-1]), origins)
-        # An added character continues from the left: a running minimum of cost minus column.
-        key = (best - columns) * (len(text) + 1) + columns
-        left = np.minimum.accumulate(key) % (len(text) + 1)
-        costs, origins = best[left] + columns - left, source[left]
+        source = np.where(change <= lost, origins, np.append(origins[1:], 0))
+        # An added character continues from the left: a running minimum of cost minus place.
+        key = (best - places) * width + places
+        left = np.minimum.accumulate(key) % width
+        costs, origins = best[left] + places - left, source[left]
         if costs.min() > most:
             return None
+    ends = len(item) + places - most
+    costs = np.where((ends >= 0) & (ends <= len(text)), costs, far)
     end = int(costs.argmin())
-    return int(origins[end]), end, int(costs[end])
+    return (int(origins[end]), int(ends[end]), int(costs[end])) if costs[end] <= most else None
