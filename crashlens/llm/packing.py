@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.llm.storage import stored
-from crashlens.llm.tokens import encoder
+from crashlens.llm.tokens import encoder, forget_encoders
 from crashlens.llm.words import binary_column, text_blocks
 
 GROUPS = 96
@@ -96,6 +96,7 @@ def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = 4096)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        forget_encoders()
         at = np.searchsorted(keys, lengths.to_numpy() * shift + ranks.to_numpy(), "right") - 1
         nth = ranks.to_numpy() - rank[at]
         return pd.DataFrame({"sequence_id": sequence[at] + nth // each[at],

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer
 
-from crashlens.llm.words import hash_spans
+from crashlens.llm.words import give_back_memory, hash_spans
 
 PIECES_AT_ONCE = 4096
 
@@ -125,3 +125,10 @@ def encoder(path: str, known_words: int = 250_000) -> WordEncoder:
     if path not in _encoders:
         _encoders[path] = WordEncoder(path, known_words)
     return _encoders[path]
+
+
+def forget_encoders() -> None:
+    """Frees the memory of this process's encoders, for steps that follow tokenising in reused Python workers."""
+    if _encoders:
+        _encoders.clear()
+        give_back_memory()

@@ -39,10 +39,10 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1)
         yield low, high, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         low = high
-    _give_back_memory()
+    give_back_memory()
 
 
-def _give_back_memory() -> None:
+def give_back_memory() -> None:
     """Spark keeps Python workers for later tasks, so free memory goes back to the system after each batch."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
