@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +34,10 @@ from crashlens.llm.words import binary_column, text_blocks
 
 GROUPS = 96
 SMALL_SHARE = 3  # pieces up to capacity / SMALL_SHARE are small
-RANKED_ROWS = 100_000  # pieces of one length ranked in one task
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
-    T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])
+    T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("part", T.IntegerType()), T.StructField("nth", T.LongType())])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -46,9 +46,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     ``tokenizer`` is a tokenizer file that every executor can read.  ``ids`` holds
     little-endian unsigned 32-bit integers.  A NULL text is an empty one, so it
     yields one piece with only ``end_id``.  A document that appears twice is packed twice.
+    ``nth`` counts the earlier pieces of the same length in ``part``, the rows that one task cut.  It holds for
+    the rows as written, so store them before they are packed.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
             missing = batch.column(0).is_null().to_numpy(zero_copy_only=False)
@@ -63,10 +66,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
                 start = piece * capacity
                 length = np.minimum(capacity, (ends - begins)[row] - start)
                 edges = np.append(begins[row] + start, len(ids))
+                by_length = np.argsort(length, kind="stable")
+                found, first, counts = np.unique(length[by_length], return_index=True, return_counts=True)
+                nth = np.empty(len(length), np.int64)
+                nth[by_length] = np.arange(len(length)) + np.repeat(seen[found] - first, counts)
+                seen[found] += counts
                 yield pa.RecordBatch.from_arrays([
                     pa.array(doc_ids[low:high][row], pa.int64(), mask=missing[low:high][row]),
                     pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                    binary_column(ids, edges)], names=PIECES.names)
+                    binary_column(ids, edges), pa.array(np.full(len(row), part), pa.int32()), pa.array(nth)], names=PIECES.names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -76,20 +84,19 @@ def stored_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     return stored(tokenized_pieces(docs, tokenizer, capacity, end_id), "packing", "zstd")
 
 
-def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = 4096) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces whose ``length`` is from 1 to ``capacity``.
+def assign_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Replaces ``part`` and ``nth`` of stored pieces by their ``sequence_id`` and ``offset``.
 
-    Sequences are filled without gaps from offset 0 and hold at most ``capacity``
-    tokens.  ``order`` names columns that tell any two different pieces apart, so
-    that a repeated task gives each piece the same place.  ``pieces`` is read
-    twice and should be a stored table.
+    Sequences are filled without gaps from offset 0 and hold at most ``capacity`` tokens.  A piece's rank among
+    those of its length follows from ``nth`` and the sizes of the parts before its own, so pieces are neither
+    sorted nor gathered by length.
     """
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
         counts[length] = count
     placements = plan_sequences(counts)
     if not len(placements):
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+        return pieces.drop("part", "nth").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     length, rank, _, sequence, each, offset = placements.T
     shift = int(counts.max()) + 1
     keys = length * shift + rank
@@ -102,17 +109,11 @@ def assign_sequences(pieces: DataFrame, order: list[str], capacity: int = 4096)
         return pd.DataFrame({"sequence_id": sequence[at] + nth // each[at],
                              "offset": offset[at] + nth % each[at] * lengths.to_numpy()})
 
-    parts = 1 + int(counts.max()) // RANKED_ROWS
-    keys_of = [F.col("row").getField(c) for c in order]
-    dealt = pieces.select(F.struct("*").alias("row"), "length", F.pmod(F.xxhash64(*order), F.lit(parts)).alias("part"))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("length", "part").count().select(
-        "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy(*keys_of)) - 1)
-    if parts > 1:
-        ranked = ranked.join(sizes, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
-    placed = ranked.withColumn("place", place("length", F.col("rank").cast("long")))
-    return placed.select("row.*", "place.sequence_id", "place.offset")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = pieces.groupBy("length", "part").count().select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    # Stored, its size is known, and Spark sends it to all tasks if it is small.
+    ranked = pieces.join(stored(before, "packing"), ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return ranked.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")
 
 
 def plan_sequences(counts: np.ndarray) -> np.ndarray:

@@ -31,8 +31,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.stored_pieces(read_text_table(spark, tables_dir, "documents"), tokenizer)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.assign_sequences(digests, ["doc_id", "piece", "start", "ids_crc32"])
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "nth")
+    return packing.assign_sequences(digests)
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
