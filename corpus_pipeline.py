@@ -55,7 +55,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Packs the documents' token ids into sequences of 4096: each piece's ids, sequence and offset."""
     use_small_batches(spark)
     pieces = stored_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return assign_sequences(pieces, ["doc_id", "piece", "start", "ids"])
+    return assign_sequences(pieces)
 
 
 STAGES = [("language ID", keep_known_languages), ("line dedup", delete_repeated_lines),
