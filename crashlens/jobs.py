@@ -19,6 +19,7 @@ from crashlens.plans import patterns as P
 from crashlens.plans import quality as DQ
 from crashlens.plans import questions as Q
 from crashlens.plans import report as R
+from crashlens.plans import streets as S
 from crashlens.plans import yearbook as Y
 from crashlens.sources.tables import REPORT_TABLES, open_tables, read_table
 from crashlens.sources.workspace import job_dir
@@ -421,3 +422,8 @@ def severity_by_speed_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 @_runs(Y.driver_age_charge_rates)
 def driver_age_charge_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Y.driver_age_charge_rates(open_tables(spark, tables_dir))
+
+
+@_runs(S.street_name_variants)
+def street_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.street_name_variants(open_tables(spark, tables_dir))
