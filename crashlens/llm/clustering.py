@@ -6,9 +6,9 @@ of its vectors, ordered by when that gap expires.  The gaps are offset by the
 cluster's accumulated drift at the time of entry, so an entry never changes: it is at
 the top as soon as the drift reaches it.
 
-The heaps are runs of rows sorted by cluster and expiry.  Popping reads the rows whose expiry lies
-between the drift of the round before and the present one, and Parquet's statistics
-skip the rest.  Popped vectors are compared with all centroids and enter a heap again, in
+The heaps are runs of rows sorted by cluster and expiry.  Popping reads the rows whose
+expiry lies between the drift of the round before and the present one, and Parquet's
+statistics skip the rest.  Popped vectors are compared with all centroids and enter a heap again, in
 the next run.  An old entry needs no deletion, as drift never falls behind it again.
 """
 
@@ -43,11 +43,12 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, first: Colum
     """Lloyd's algorithm over ``vec_id`` and ``embedding``, with components of ``floor(scale * x)``.
 
     The first centroids are the vectors that come first by ``first``; equal ones are
-    ordered by ``vec_id`` and components.  Each round assigns every vector to its nearest centroid
-    (the lower number if two are equally near) and moves the centroids to the rounded-down means; one without vectors
-    stays.  Vectors of another length than ``dimension``, NULL ones and those with a component that is NULL or not finite
-    are left out.  Repeated rows count each time.  With fewer vectors than ``clusters`` there are fewer clusters, and none
-    without vectors.  Other columns are ignored.
+    ordered by ``vec_id`` and components.  Each round assigns every vector to its nearest
+    centroid (the lower number if two are equally near) and moves the centroids to the
+    rounded-down means; one without vectors stays.  Vectors of another length than
+    ``dimension``, NULL ones and those with a component that is NULL or not finite are left
+    out.  Repeated rows count each time.  With fewer vectors than ``clusters`` there are
+    fewer clusters, and none without vectors.  Other columns are ignored.
     """
     source = vectors.where(F.size("embedding") == dimension).select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

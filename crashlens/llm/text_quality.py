@@ -1,16 +1,19 @@
 """Judges texts by plain rules and by how well the rest of the corpus predicts them.
 
 The language model is a modified Kneser-Ney model of word pairs, counted over all
-documents.  They form two halves, and each half is judged by what the other one holds, so
-a text's own words don't speak for it.  A text goes to a half by the smallest hash of its pairs, which copies and
-most near copies share; so they don't speak for each other either.  Words are marked with the language of their document, which gives each
-language a model of its own, and each language has its own band of usual
+documents.  They form two halves, and each half is judged by what the other one
+holds, so a text's own words don't speak for it.  A text goes to a half by the
+smallest hash of its pairs, which copies and most near copies share, so they
+don't speak for each other either.  Words are marked with the language of their
+document.  Each language thus has a model of its own, and its own band of usual
 perplexities; documents outside it are rejected.
 
-Words are hashed to 2^18 slots.  What belongs to a word (its uses and followers) is thus a table of fixed
-size.  The pairs grow with the corpus.  They are kept as sorted arrays, one per range of hashes.  Documents
-send their pairs there and get back what these add to their perplexity.  Pairs that hold at least a
-2^20th of all uses would crowd their range; there are at most 2^20 of them, so every task gets their counts.
+Words are hashed to 2^18 slots.  What belongs to a word (its uses and followers)
+is thus a table of fixed size.  The pairs grow with the corpus.  They are kept as
+sorted arrays, one per range of hashes; documents send their pairs there and get
+back what these add to their perplexity.  Pairs that hold at least a 2^20th of all
+uses would crowd their range.  There are at most 2^20 of them, so every task gets
+their counts.
 """
 
 from __future__ import annotations
@@ -54,10 +57,12 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     the characters of ``#*$%&|<>``, ``n_dup_lines`` lines with a word that equal an earlier one of the text, and
     ``n_repeat_words`` the words in runs of three that the text holds more than once.
 
-    A text fails the plain rules with fewer than ``least_words`` words, or more than ``most_repeated`` percent of them
-    repeated.  Of the others, those are kept whose log perplexity lies at most ``spread`` interquartile ranges above
-    the upper quartile of their language, and ``spread_below`` below the lower one (near copies that share few pairs come low).  A NULL text is an empty one, and a NULL language is one of its own.  Repeated rows are
-    judged alike.  Other columns are ignored.
+    A text fails the plain rules with fewer than ``least_words`` words, or more than
+    ``most_repeated`` percent of them repeated.  Of the others, those are kept whose log
+    perplexity lies at most ``spread`` interquartile ranges above the upper quartile of
+    their language, and ``spread_below`` below the lower one (near copies in different
+    halves come low).  A NULL text is an empty one, and a NULL language is one of its own.
+    Repeated rows are judged alike.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
     ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1

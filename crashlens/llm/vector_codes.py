@@ -34,12 +34,13 @@ class CompressedVectors:
 def compress_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6, scale: int = 4096) -> CompressedVectors:
     """Learns codebooks from all rows of ``vec_id``, ``embedding`` and ``label``, and encodes each.
 
-    Components are ``floor(scale * x)``.  A codebook starts as the parts of the vectors with the smallest ``vec_id`` (NULL
-    last, equal ids by components).  Each round assigns all parts to their nearest entry, the lower one if two
-    are equally near, and moves the entries to the rounded-down means; unused entries stay.  NULL vectors
-    and those with a component that is NULL or not finite are left out.  Shorter vectors count as continued with zeros, up to
-    a multiple of ``parts``.  With fewer vectors than ``entries``, codebooks are shorter.  Repeated rows count each
-    time.  Other columns are ignored.
+    Components are ``floor(scale * x)``.  A codebook starts as the parts of the vectors with
+    the smallest ``vec_id`` (NULL last, equal ids by components).  Each round assigns all
+    parts to their nearest entry, the lower one if two are equally near, and moves the entries
+    to the rounded-down means; unused entries stay.  NULL vectors and those with a component
+    that is NULL or not finite are left out.  Shorter vectors count as continued with zeros,
+    up to a multiple of ``parts``.  With fewer vectors than ``entries``, codebooks are shorter.
+    Repeated rows count each time.  Other columns are ignored.
     """
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
