@@ -6,14 +6,15 @@ phrases that the sample contains.  Text in the sample's language needs few
 phrases; the language with the fewest phrases a letter, scaled by the sample's
 information content, wins.
 
-The automata are dense transition tables, so numpy advances many stretches of
+Every letter of the samples has a symbol of its own, whatever the script.  The
+transitions of an automaton are kept in a hash table, whose size depends on the
+sample and not on the number of letters, and numpy advances many stretches of
 text by one letter at a time.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,47 +26,75 @@ from crashlens.llm.words import text_blocks
 
 UNDETERMINED = "und"
 STRETCH = 256  # letters parsed on their own; a cut costs every language at most one phrase
-ALPHABET = 60
+PIECES = 5  # stretches of a longer text that are learned
 _GAP, _OTHER, _BREAK, _FIRST = 0, 1, 2, 3  # symbols: no letter, unknown letter, end of a sample text, known letters
 
 
 @dataclass
-class LanguageModel:
-    """Languages in order of name, the letters' symbols and one transition table per language.
+class Automaton:
+    """Transitions by key, which is a state times the number of symbols plus the symbol.
 
-    An entry of a table is twice the row of the next state, plus one where a phrase ended.
+    A key lies at the slot of its hash, or at one of those after it, with no free slot (-1) in between.
     """
 
+    keys: np.ndarray
+    states: np.ndarray
+    first: np.ndarray  # the state after one symbol; 0 where the sample lacks it
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - len(self.keys).bit_length())).astype(np.int64)
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(next states, whether a phrase ended): without a transition, the symbol starts the next phrase."""
+        keys = states * len(self.first) + symbols
+        at = self.slots(keys)
+        held = self.keys[at]
+        open_ = np.flatnonzero((held != keys) & (held >= 0))
+        while len(open_):
+            at[open_] = (at[open_] + 1) % len(self.keys)
+            held[open_] = self.keys[at[open_]]
+            open_ = open_[(held[open_] != keys[open_]) & (held[open_] >= 0)]
+        ended = held != keys
+        return np.where(ended, self.first[symbols], self.states[at]), ended
+
+
+@dataclass
+class LanguageModel:
+    """Languages in order of name, the letters' symbols and one automaton per language."""
+
     languages: list[str]
     symbols: dict[str, int]
-    tables: list[np.ndarray]
+    automata: list[Automaton]
     scales: list[float]
 
 
 def learn_languages(docs: DataFrame, documents: int = 40, characters: int = 1000) -> LanguageModel:
     """Learns every value of ``lang`` from a sample of ``docs`` (doc_id, text, lang).
 
-    The sample is bounded: the first ``characters`` characters of ``documents``
-    documents per language, drawn by a hash of their ids.  Rows without text or
-    language are left out.
+    The sample is bounded: ``documents`` documents per language, drawn by a hash of
+    their ids, and ``characters`` characters of each, in stretches from all over
+    its text.  Rows without text or language are left out.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (labelled.select("doc_id", "lang").withColumn("_nth", F.row_number().over(drawn))
            .where(F.col("_nth") <= documents).select("doc_id", "lang").distinct())
-    rows = labelled.join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", F.substring("text", 1, characters).alias("text")).collect()
+    length, piece = F.length("text"), characters // PIECES
+    pieces = [F.substring("text", (F.floor((length - piece) * i / (PIECES - 1)) + 1).cast("int"), F.lit(piece)) for i in range(PIECES)]
+    sample = F.when(length <= characters, F.col("text")).otherwise(F.concat_ws("\n", *pieces))
+    rows = labelled.join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", sample.alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for lang, text in sorted((r.lang, r.text) for r in rows if r.text):
         texts.setdefault(lang, []).append(text.lower())
-    letters = Counter(c for sample in texts.values() for text in sample for c in text if c.isalpha())
-    symbols = {c: _FIRST + i for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET])}
+    letters = sorted({c for sample in texts.values() for text in sample for c in text if c.isalpha()})
+    symbols = {c: _FIRST + i for i, c in enumerate(letters)}
     classes = _letter_classes(symbols)
-    tables, scales = [], []
+    automata, scales = [], []
     for sample in texts.values():
         coded = np.concatenate([np.append(_squeeze(classes[_code_points(t)], np.zeros(1, np.int64))[0], _BREAK) for t in sample])
-        tables.append(_transition_table(coded.tolist(), _FIRST + len(symbols)))
+        automata.append(suffix_automaton(coded.tolist(), _FIRST + len(symbols)))
         scales.append(float(np.log2(len(coded) + 1)))
-    return LanguageModel(list(texts), symbols, tables, scales)
+    return LanguageModel(list(texts), symbols, automata, scales)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -73,6 +102,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``lang_pred`` is ``und`` and the score 0 where the text is NULL or has no
     letter.  The score is the share of phrases saved against the second-best language.
+    Of languages that need equally many, the first by name counts, with a score of 0.
+    Each row is judged on its own, so repeated rows get the same answer.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -96,7 +127,7 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
         if not model.languages:
             best, score = np.zeros(len(letters), int), np.zeros(len(letters))
         else:
-            rates = np.stack([_phrases(symbols, begins, table) * scale for table, scale in zip(model.tables, model.scales)])
+            rates = np.stack([phrases(symbols, begins, automaton) * scale for automaton, scale in zip(model.automata, model.scales)])
             best = rates.argmin(0)
             least, second = np.partition(np.vstack([rates, np.full_like(rates[:1], np.inf)]), 1, axis=0)[:2]
             score = np.where(np.isinf(second), 1.0, 1 - least / np.maximum(second, 1e-9))
@@ -105,7 +136,7 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate(langs), pa.string()), pa.array(np.concatenate(scores))], ["lang", "score"])
 
 
-def _phrases(symbols: np.ndarray, begins: np.ndarray, table: np.ndarray) -> np.ndarray:
+def phrases(symbols: np.ndarray, begins: np.ndarray, automaton: Automaton) -> np.ndarray:
     """Phrases needed for each document, ``symbols[begins[i]:begins[i + 1]]``."""
     stretches = -(-np.diff(begins) // STRETCH)
     owner = np.repeat(np.arange(len(stretches)), stretches)
@@ -114,15 +145,14 @@ def _phrases(symbols: np.ndarray, begins: np.ndarray, table: np.ndarray) -> np.n
     longest_first = np.argsort(-lengths, kind="stable")
     owner, starts, lengths = owner[longest_first], starts[longest_first], lengths[longest_first]
     active = np.searchsorted(-lengths, -np.arange(STRETCH), "left")  # stretches longer than each position
-    state = np.zeros(len(owner), np.int32)
-    phrases = np.ones(len(owner), np.int32)
+    state = np.zeros(len(owner), np.int64)
+    needed = np.ones(len(owner), np.int32)
     for at, n in enumerate(active):
         if not n:
             break
-        step = table[state[:n] + symbols[starts[:n] + at]]
-        phrases[:n] += step & 1
-        state[:n] = step >> 1
-    return np.bincount(owner, phrases, len(stretches))
+        state[:n], ended = automaton.step(state[:n], symbols[starts[:n] + at])
+        needed[:n] += ended
+    return np.bincount(owner, needed, len(stretches))
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -131,7 +161,7 @@ def _code_points(text: str) -> np.ndarray:
 
 def _letter_classes(symbols: dict[str, int]) -> np.ndarray:
     """The symbol of every code point; upper-case letters share that of their lower case."""
-    classes = np.array([_OTHER if unicodedata.category(chr(c))[0] == "L" else _GAP for c in range(0x110000)], np.uint8)
+    classes = np.array([_OTHER if unicodedata.category(chr(c))[0] == "L" else _GAP for c in range(0x110000)], np.int32)
     for letter, symbol in symbols.items():
         classes[[ord(c) for c in {letter, letter.upper()} if len(c) == 1]] = symbol
     return classes
@@ -154,11 +184,8 @@ def _squeeze(symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
     return symbols[kept], np.concatenate([[0], np.cumsum(kept)])[begins]
 
 
-def _transition_table(text: list[int], width: int) -> np.ndarray:
-    """The suffix automaton of ``text`` as a flat table with ``width`` symbols a state.
-
-    Where no transition exists, the phrase ends and the symbol starts the next one.
-    """
+def suffix_automaton(text: list[int], width: int) -> Automaton:
+    """The automaton that accepts every stretch of ``text``, whose symbols are below ``width``."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in text:
@@ -184,8 +211,16 @@ def _transition_table(text: list[int], width: int) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.full((len(moves), width), -1, np.int32)
-    for state, found in enumerate(moves):
-        table[state, list(found)] = list(found.values())
-    restart = np.where(table[0] >= 0, table[0], 0)
-    return np.where(table >= 0, 2 * width * table, 2 * width * restart + 1).astype(np.int32).ravel()
+    keys = np.array([state * width + symbol for state, found in enumerate(moves) for symbol in found], np.int64)
+    states = np.array([target for found in moves for target in found.values()], np.int64)
+    size = 1 << (2 * len(keys)).bit_length()
+    automaton = Automaton(np.full(size, -1, np.int64), np.zeros(size, np.int64), np.zeros(width, np.int64))
+    automaton.first[list(moves[0])] = list(moves[0].values())
+    at = automaton.slots(keys)
+    while len(keys):  # those that find their slot taken try the next one
+        free = automaton.keys[at] < 0
+        automaton.keys[at[free]] = keys[free]
+        placed = automaton.keys[at] == keys
+        automaton.states[at[placed]] = states[placed]
+        keys, states, at = keys[~placed], states[~placed], (at[~placed] + 1) % size
+    return automaton
