@@ -23,9 +23,11 @@ PATTERNS = [
 ]
 
 CANDIDATE = "([A-Za-z0-9+/_=-]{20,})"
-#: Candidates that match one of these as a whole are harmless: words and numbers joined by punctuation, and
-#: identifiers of the form 8-4-4-4-12.
-ALLOWED = ["(?!.*([A-Za-z][0-9]|[0-9][A-Za-z])).*",
+#: Candidates that match one of these as a whole are harmless: words and numbers joined by punctuation or
+#: capitals, and identifiers of the form 8-4-4-4-12.  What has a letter next to a digit, a window's length of
+#: letters in one case, or as many capitals as most random strings isn't made of words: three short runs of small
+#: letters in a row between them, or two single ones anywhere.
+ALLOWED = ["(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]|[a-z]{20}|[A-Z]{20}|([A-Z]+[a-z]{1,2}){3}[A-Z]|[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z])).*",
            "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"]
 #: Character class, its pattern and the least entropy of a window, in bits a character; the first class that fits counts.
 CLASSES = [("hexadecimal", "[0-9a-fA-F]+", 3.0), ("any", ".+", 3.7)]
@@ -91,9 +93,9 @@ def _random_part(candidate: Column) -> Column:
     nothing = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(_CHARACTERS)).alias("counts"), F.lit(0.0).alias("sum"),
                        F.lit(0).alias("first"), F.lit(0).alias("last"))
 
-    def slide(state: Column, entering: Column) -> Column:
+    def slide(state: Column, character: Column) -> Column:
         at = state["at"] + 1
-        leaving = F.when(at > WINDOW, F.instr(F.lit(_CHARACTERS), F.substring(value, at - WINDOW, F.lit(1)))).otherwise(0)
+        entering, leaving = character["entering"], character["leaving"]
         more, less = F.get(state["counts"], entering - 1), F.get(state["counts"], leaving - 1)
         changed = F.when(entering == leaving, F.lit(0.0)).otherwise(
             F.get(weights, more + 1) - F.get(weights, more) + F.coalesce(F.get(weights, less - 1) - F.get(weights, less), F.lit(0.0)))
@@ -104,7 +106,9 @@ def _random_part(candidate: Column) -> Column:
                         F.when(random & (state["first"] == 0), at).otherwise(state["first"]).alias("first"),
                         F.when(random, at).otherwise(state["last"]).alias("last"))
 
-    characters = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_CHARACTERS), c))
+    entering = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_CHARACTERS), c))
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), entering), F.lit(1), F.size(entering))
+    characters = F.zip_with(entering, leaving, lambda new, old: F.struct(new.alias("entering"), old.alias("leaving")))
     start = candidate["start"]
     return F.aggregate(characters, nothing, slide, lambda s: _span(
         len(PATTERNS), "entropy", start + s["first"] - WINDOW, F.when(s["last"] > 0, start + s["last"]).otherwise(0)))
