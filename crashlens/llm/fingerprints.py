@@ -73,18 +73,20 @@ def edit_digests(docs: DataFrame) -> DataFrame:
     start of the next document.  A NULL text is an empty one.
 
     The texts are sorted over many tasks.  A task lacks only the document after
-    its last one, so it passes on its first and last text, and a second, small
-    step completes the last ones.
+    its last one, so it passes on its first and last text.  The numbers of the
+    tasks are put in order, and a join brings each last text to the next first one.
     """
     order = [F.col("doc_id").desc(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     passed = stored(ordered.mapInArrow(_neighbour_digests, _PASSED), "fingerprints")
     ends = passed.where("role IS NOT NULL")  # two rows per task
-    first = F.first("text").over(Window.orderBy("part", "role").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    following = F.coalesce(F.lead("text").over(Window.orderBy("part", "role")), first)
+    first = ends.where("role = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("next"))
+    order = Window.orderBy("part")  # a number per task
+    lowest = F.min("part").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    parts = ends.where("role = 'first'").select("part", F.coalesce(F.lead("part").over(order), lowest).alias("next_part"))
     digests = F.arrow_udf(_digests, _DIGESTS)
-    last = ends.withColumn("next", following).where("role = 'last'").withColumn("digests", digests("text", "next"))
+    last = ends.where("role = 'last'").join(parts, "part").join(first, "next_part").withColumn("digests", digests("text", "next"))
     columns = ["doc_id", *(c.split()[0] for c in _DIGESTS.split(", "))]
     return passed.where("role IS NULL").select(*columns).unionByName(last.select("doc_id", "digests.*"))
 
