@@ -19,12 +19,14 @@ from crashlens.llm.passages import shared_passages
 from crashlens.llm.secrets import PATTERNS, secret_spans
 from crashlens.llm.storage import read_text_table, stored
 from crashlens.llm.text_quality import judge_quality
-from crashlens.llm.url_rules import judge_urls
+from crashlens.llm.url_rules import judge_urls, url_parts
 from crashlens.llm.vector_codes import compress_vectors
 from crashlens.sources.workspace import job_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+#: Hosts named after such offers; their pages are unwanted under any spelling of the address.
+UNWANTED_HOSTS = "casino|free-bets|cheap-pills"
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,10 +77,14 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each web page's address is allowed, and the rule that decides."""
+    """Whether each web page's address is allowed, and the rule that decides.
+
+    Without a rule, pages of hosts named after gambling or pill offers are blocked.
+    """
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = read_text_table(spark, tables_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    unwanted = pages.where(F.regexp_like(url_parts(F.col("url"))[0], F.lit(UNWANTED_HOSTS)))
+    return judge_urls(pages, rules, unwanted).select("page_id", "host", "path", "rule", "verdict")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
