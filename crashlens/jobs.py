@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import conditions
 from crashlens.plans import counties as N
 from crashlens.plans import crashes as C
-from crashlens.plans import curated
+from crashlens.plans import curated, density
 from crashlens.plans import estimates as E
 from crashlens.plans import models as M
 from crashlens.plans import patterns as P
@@ -427,3 +428,13 @@ def driver_age_charge_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 @_runs(S.street_name_variants)
 def street_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.street_name_variants(open_tables(spark, tables_dir))
+
+
+@_runs(density.crash_density_clusters)
+def crash_density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return density.crash_density_clusters(open_tables(spark, tables_dir))
+
+
+@_runs(conditions.condition_sets_fatality)
+def condition_sets_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conditions.condition_sets_fatality(open_tables(spark, tables_dir))
