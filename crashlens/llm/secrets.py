@@ -24,9 +24,9 @@ PATTERNS = [
 
 CANDIDATE = "([A-Za-z0-9+/_=-]{20,})"
 #: Candidates that match one of these as a whole are harmless: words and numbers joined by punctuation or
-#: capitals, and identifiers of the form 8-4-4-4-12.  What has a letter next to a digit, a window's length of
-#: letters in one case, or as many capitals as most random strings isn't made of words: three short runs of small
-#: letters in a row between them, or two single ones anywhere.
+#: capitals, and identifiers of the form 8-4-4-4-12.  A string isn't made of words if it has a letter
+#: next to a digit, a window's length of letters in one case, or capitals scattered as in most random strings: three
+#: runs of one or two small letters in a row between them, or two single small letters anywhere.
 ALLOWED = ["(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]|[a-z]{20}|[A-Z]{20}|([A-Z]+[a-z]{1,2}){3}[A-Z]|[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z])).*",
            "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"]
 #: Character class, its pattern and the least entropy of a window, in bits a character; the first class that fits counts.
