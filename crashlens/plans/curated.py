@@ -18,6 +18,7 @@ from crashlens.plans import quality
 from crashlens.plans.crashes import current_crash_facts
 from crashlens.sources.keyed import COMPACT_EVERY, apply_change, read_current
 from crashlens.sources.tables import SCHEMAS
+from crashlens.sources.workspace import stored
 
 
 def apply_crash_reports(reports: DataFrame, current_dir: str, change: int | None = None,
@@ -73,14 +74,15 @@ def publish_by_year(t: Mapping[str, DataFrame], store_dir: str) -> DataFrame:
     versions; rows without one are stored under NULL.  Returns (table_name, year,
     rows) of the stored tables.
     """
-    years = current_crash_facts(t).select("CRASH_ID", utc_year("CRASH_TS").alias("crash_year"))
-    stored = None
+    # Stored once, since each table's write would look for the current reports again.
+    years = stored(current_crash_facts(t).select("CRASH_ID", utc_year("CRASH_TS").alias("crash_year")), "crash_years")
+    counts = None
     for name, table in t.items():
         dated = table.join(years, "CRASH_ID", "left").select(*table.columns, "crash_year")
-        # Rebalancing gives a year few files, and several tasks if it is large.
-        dated.hint("rebalance", "crash_year").write.mode("overwrite").partitionBy("crash_year").parquet(f"{store_dir}/{name}")
+        # Each task writes its rows of every year, which saves shuffling the whole table once more.
+        dated.write.mode("overwrite").partitionBy("crash_year").parquet(f"{store_dir}/{name}")
         written = table.sparkSession.read.schema(dated.schema).parquet(f"{store_dir}/{name}")
         rows = written.groupBy(F.col("crash_year").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
         rows = rows.select(F.lit(name).alias("table_name"), "year", "rows")
-        stored = rows if stored is None else stored.unionByName(rows)
-    return stored
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts

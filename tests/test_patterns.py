@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.plans import analyses as A
+from crashlens.plans import curated
 from crashlens.plans import patterns as P
 from crashlens.plans import patterns_sql as SQL
 from crashlens.sources.tables import CRASH_TABLES, open_tables
@@ -45,6 +46,19 @@ def test_published_years_hold_every_row_once(spark, odd, scratch_dir):
     assert stored.count() == one.rows and stored.dtypes == t["units"].dtypes
 
 
+def test_publishing_looks_for_the_current_reports_once(spark, scratch_dir):
+    crash_reports = frame(spark, "crash_reports", [{"CRASH_ID": i, "VERSION_NBR": v} for i in range(5) for v in (1, 2)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    curated.publish_by_year({**tables(spark, units=[unit(1), unit(7)]), "crash_reports": crash_reports.mapInArrow(counted, crash_reports.schema)}, scratch_dir)
+    assert read.value == 2 * 10  # for the years, and to store the reports themselves
+
+
 def reports(spark, *rows):
     day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     return frame(spark, "crash_reports", [
