@@ -1,9 +1,11 @@
 """Dense areas of crashes against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crashlens import jobs
+from crashlens.plans import density
 from crashlens.plans.density import crash_density_clusters
 from tests.test_edge_cases import frame
 
@@ -56,3 +58,22 @@ def test_areas_of_any_shape(spark):
 def test_areas_of_the_tables(spark, data_root, size):
     reports = spark.read.parquet(f"{data_root}/{size}/crash_reports.parquet").select("CRASH_ID", "VERSION_NBR", "LATITUDE", "LONGITUDE").collect()
     assert sorted(map(tuple, jobs.crash_density_clusters(spark, f"{data_root}/{size}").collect())) == plain_clusters(map(tuple, reports))
+
+
+def test_comparisons_grow_with_the_crashes_not_their_square(monkeypatch):
+    """Two dense towns whose nearest crashes are just over a kilometre apart."""
+    compared, squared = [], density._squared
+    monkeypatch.setattr(density, "_squared", lambda a, b: compared.append(squared(a, b)) or compared[-1])
+    totals = []
+    for n in (3000, 30000):
+        r = np.random.default_rng(4)
+        lat, lon = 30 + r.uniform(0, .004, n), -95 + r.uniform(0, .004, n) + np.where(np.arange(n) % 2, .0145, 0)
+        places = pa.table({"lat": lat, "lon": lon, "n": np.ones(n, np.int64), "first_id": np.arange(n), "own": np.ones(n, bool)})
+        a, b = np.radians([30.002, -94.991])
+        for side, value in zip("xyz", (np.cos(a) * np.cos(b), np.cos(a) * np.sin(b), np.sin(a))):
+            places = places.append_column(side, pa.array(np.full(n, int(np.floor(value * 6371 / density.BLOCK)))))
+        compared.clear()
+        found = density._clusters(places, 1.0, 4)
+        assert set(zip((found["first_id"].to_numpy() % 2).tolist(), found["label"].to_pylist())) == {(0, 0), (1, 1)} and len(found) == n
+        totals.append(sum(c.size for c in compared))
+    assert totals[1] < 20 * totals[0] + 30000
