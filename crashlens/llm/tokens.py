@@ -8,12 +8,15 @@ the ids of words it has met and hands only new words to the tokenizer.
 from __future__ import annotations
 
 import os
+import re
+from codecs import charmap_decode
 from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from crashlens.llm.words import give_back_memory, hash_spans
 
@@ -25,10 +28,11 @@ _KINDS[33:127] = _VISIBLE
 _KINDS[[ord(c) for c in " \n"]] = _GAP
 _KINDS[[c for c in range(127) if chr(c).isalpha()]] = _LETTER
 _KINDS[[ord(c) for c in ",.;:!?"]] = _PUNCTUATION
+_PLAIN_WORD = re.compile(rb" (?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")  # a space and letters, which no tokenizer splits
 
 
 class WordEncoder:
-    """Encodes documents word by word and remembers words it has met, at some 300 bytes each.
+    """Encodes documents word by word and remembers words it has met, at some 100 bytes each.
 
     After ``known_words`` words it starts a new collection and keeps one older
     one, from which words that occur again are taken over.
@@ -38,64 +42,78 @@ class WordEncoder:
         self.known_words = known_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[int, int] = {}
-        self._start_collection()
-
-    def _start_collection(self) -> None:
-        if self._known:
-            self._older = self._known, self._ids, self._begins
-        else:
-            self._older = {}, np.zeros(0, np.int32), np.zeros(0, np.int64)
-        self._known = {}
-        self._ids = np.zeros(1 << 16, np.int32)
-        self._begins = np.zeros(1 << 14, np.int64)  # of a word's ids; the next entry is their end
+        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        # A byte-level tokenizer takes a plain word as it is, one character for each byte, if no added token has only letters.
+        self._characters = ""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if (self._tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+                and not any(content.replace(" ", "a").isalpha() for content in added)):
+            known = {byte: spelt for c in map(chr, range(256)) for byte, spelt in zip(c.encode(), splitter.pre_tokenize_str(c)[0][0])}
+            self._characters = "".join(known.get(byte, "\ufffe") for byte in range(256))
+        self._known = self._older = _Collection()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, first id of each document) of the UTF-8 documents ``data[offsets[i]:offsets[i + 1]]``.
 
         The second array has one more entry than there are documents.
         """
-        if len(self._known) > self.known_words:
-            self._start_collection()
+        if len(self._known.words) > self.known_words:
+            self._known, self._older = _Collection(), self._known
         starts = _word_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
         codes, words = pd.factorize(hash_spans(data, starts, ends))
-        first = np.empty(len(words), np.int64)
-        first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-        words = words.tolist()
-        places = [self._known.get(word, -1) for word in words]
-        missing = [i for i, place in enumerate(places) if place < 0]
-        if missing:
-            older, older_ids, older_begins = self._older
-            again = [i for i in missing if words[i] in older]
-            new = [i for i in missing if words[i] not in older]
+        places = self._known.words.get_indexer(words)
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            older = self._older.words.get_indexer(words[missing])
+            again, new = missing[older >= 0], missing[older < 0]
+            first = np.empty(len(words), np.int64)
+            first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
             text = data.tobytes()
-            pieces = [text[i:j].decode("utf-8", "replace") for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found: list[Sequence[int]] = []
-            for low in range(0, len(pieces), PIECES_AT_ONCE):  # the tokenizer's results are far larger than their ids
-                encodings = self._tokenizer.encode_batch_fast(pieces[low:low + PIECES_AT_ONCE], add_special_tokens=False)
-                found += [encoding.ids for encoding in encodings]
-            found += [older_ids[older_begins[older[words[i]]]:older_begins[older[words[i]] + 1]] for i in again]
-            for place, i in enumerate(new + again, len(self._known)):
-                places[i] = place
-            self._learn([words[i] for i in new + again], found)
-        place = np.array(places, np.int64)[codes]
-        begins = self._begins[place]
-        counts = self._begins[place + 1] - begins
-        upto = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._ids[np.repeat(begins - upto[:-1], counts) + np.arange(upto[-1])]
-        return ids, upto[np.searchsorted(starts, offsets)]
-
-    def _learn(self, words: list[int], ids: list[Sequence[int]]) -> None:
-        place, last = len(self._known), len(self._known) + len(words)
-        ends = self._begins[place] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-        while last >= len(self._begins):
-            self._begins = np.concatenate([self._begins, np.zeros_like(self._begins)])
-        while ends[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[self._begins[place]:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.int32)
-        self._begins[place + 1:last + 1] = ends
-        self._known.update(zip(words, range(place, last)))
+            spelt = [text[i:j] for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            places[np.concatenate([again, new])] = np.arange(len(missing)) + len(self._known.words)
+            self._known.add(words[again], *self._older.ids_of(older[older >= 0]))
+            self._known.add(words[new], *self._encode_words(spelt))
+        ids, counts = self._known.ids_of(places[codes])
+        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, how many each word has)."""
+        found: list[Sequence[int]] = [()] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            if self._characters and _PLAIN_WORD.fullmatch(word):
+                found[i] = [token.id for token in self._model.tokenize(charmap_decode(word, "strict", self._characters)[0])]
+            else:
+                others.append(i)
+        for low in range(0, len(others), PIECES_AT_ONCE):  # the tokenizer's results are far larger than their ids
+            some = others[low:low + PIECES_AT_ONCE]
+            encodings = self._tokenizer.encode_batch_fast([words[i].decode("utf-8", "replace") for i in some], add_special_tokens=False)
+            for i, encoding in zip(some, encodings):
+                found[i] = encoding.ids
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+
+class _Collection:
+    """Hashes of words, and their ids one after the other."""
+
+    def __init__(self) -> None:
+        self.words = pd.Index(np.zeros(0, np.uint64))
+        self._ids = np.zeros(0, np.int32)
+        self._begins = np.zeros(1, np.int64)  # of a word's ids; the next entry is their end
+
+    def add(self, words: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        if len(words):
+            self.words = self.words.append(pd.Index(words))
+            self._begins = np.concatenate([self._begins, self._begins[-1] + np.cumsum(counts)])
+            self._ids = np.concatenate([self._ids, ids])
+
+    def ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, how many each word has) of the words at these places."""
+        begins = self._begins[places]
+        counts = self._begins[places + 1] - begins
+        upto = np.cumsum(counts)
+        return self._ids[np.repeat(begins - upto + counts, counts) + np.arange(upto[-1] if len(upto) else 0)], counts
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
